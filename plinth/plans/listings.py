@@ -232,11 +232,33 @@ def listing_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.key_violations(listings(spark, data_dir), "id", "occurrences")
 
 
+def _profile_sql(expr: str, where: str = "") -> str:
+    parts = []
+    for pos, field in enumerate(LISTING_SCHEMA.fields, start=1):
+        missing = f"{field.name} IS NULL"
+        if isinstance(field.dataType, T.DoubleType):
+            missing += f" OR isnan({field.name})"
+        parts.append(expr.format(pos=pos, name=field.name, type=field.dataType.simpleString(),
+                                 missing=missing))
+    return "SELECT * FROM (" + "\nUNION ALL ".join(parts) + ")" + where
+
+
+LISTING_PROFILE_SQL = _profile_sql(
+    "SELECT {pos}::INTEGER AS position, '{name}' AS column_name, '{type}' AS data_type, "
+    "count(*) FILTER (WHERE NOT ({missing})) AS non_null_count, count(*) AS row_count "
+    "FROM listing_rows")
+
+
 def listing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's position, type name and non-missing count, with the row count."""
     return quality.profile_columns(listings(spark, data_dir))
 
 
+LISTING_MISSING_COUNTS_SQL = _profile_sql(
+    "SELECT '{name}' AS column_name, count(*) FILTER (WHERE {missing}) AS missing_count "
+    "FROM listing_rows", " WHERE missing_count > 0")
+
+
 def listing_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing (NULL or NaN) values per column, for columns that have some."""
     return quality.missing_counts(listings(spark, data_dir))
