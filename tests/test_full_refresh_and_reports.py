@@ -70,3 +70,18 @@ def test_chart_statistics_writes_every_chart_dataset(spark, data_root):
     assert result["reviews_vs_price_trend"] == 100 * result["reviews_vs_price_fit"]
     assert result["price_availability_grid"] == result["availability_by_room_type"] ** 2
     assert all(v > 0 for v in result.values())
+
+
+def test_registered_sql_functions_agree_with_the_jobs(spark, data_root):
+    from plinth.functions import sql as sql_functions
+    from plinth.plans import bookstore as B
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    sql_functions.register(spark, data_dir)
+    for genre in (1, 3, 999):
+        got = spark.sql(f"SELECT * FROM top_n_books_by_genre({genre}, 5)").collect()
+        want = B.top_books_by_genre(spark, data_dir, genre, 5).collect()
+        assert sorted(tuple(r) for r in got) == sorted(tuple(r) for r in want)
+    means = {r["genre_id"]: r["avg_price"] for r in B.genre_avg_price(spark, data_dir).collect()}
+    for genre, value in means.items():
+        assert spark.sql(f"SELECT avg_price_by_genre({genre}) AS v").first()["v"] == value
