@@ -22,6 +22,8 @@ CASES = {
     "listing_page": (L.listing_page, L.LISTING_PAGE_SQL),
     "listing_top_priced": (L.listing_top_priced, L.LISTING_TOP_PRICED_SQL),
     "listing_key_violations": (L.listing_key_violations, L.LISTING_KEY_VIOLATIONS_SQL),
+    "listing_profile": (L.listing_profile, L.LISTING_PROFILE_SQL),
+    "listing_missing_counts": (L.listing_missing_counts, L.LISTING_MISSING_COUNTS_SQL),
     "listing_enrich": (L.listing_enrich, L.LISTING_ENRICH_SQL),
     "listing_batch_quality_report": (L.listing_batch_quality_report,
                                      L.LISTING_BATCH_QUALITY_REPORT_SQL),
