@@ -77,19 +77,21 @@ def fill_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
 
 
 def fill_earliest_date(df: DataFrame, column: str, by: Sequence[str] | None = None,
-                       default: str = "1970-01-01") -> DataFrame:
+                       default: str = "1970-01-01", few_groups: bool = False) -> DataFrame:
     """Fill NULL dates with the earliest date present (per ``by`` group if given).
 
-    Without ``by`` the minimum is a one-row scalar subquery; with ``by`` it is a small
-    per-group aggregate joined back on the group key (one row per group, so Catalyst can
-    broadcast it when it is small).
+    Without ``by`` the minimum is a one-row scalar subquery. With ``by`` it is a per-group
+    aggregate joined back on the group key. A group (a landed file) may hold a large share of
+    all rows, so the join must not shuffle the rows by group: with ``few_groups`` the caller
+    guarantees a small number of groups and the minimums are broadcast; otherwise the choice
+    is left to adaptive execution, which broadcasts them once their real size is known.
     """
     fallback = F.lit(default).cast(T.DateType())
     if not by:
         earliest = df.agg(F.min(column)).scalar()
         return df.withColumn(column, F.coalesce(F.col(column), earliest, fallback))
     mins = df.groupBy(*by).agg(F.min(column).alias("__earliest"))
-    joined = df.join(mins, list(by), "left")
+    joined = df.join(F.broadcast(mins) if few_groups else mins, list(by), "left")
     filled = F.coalesce(F.col(column), F.col("__earliest"), fallback)
     return joined.withColumn(column, filled).select(*df.columns)
 
@@ -118,7 +120,8 @@ def clean_listings(df: DataFrame) -> DataFrame:
             .transform(lambda d: drop_invalid_prices(d, keep_null=True)))
 
 
-def _prepare_reviews(df: DataFrame, by: Sequence[str] | None, drop_null_ids: bool) -> DataFrame:
+def _prepare_reviews(df: DataFrame, by: Sequence[str] | None, drop_null_ids: bool,
+                     few_groups: bool = False) -> DataFrame:
     """Shared steps of the enrich and stage chains, in their required order.
 
     Prices NULL or <= 0 go first; the earliest review date is taken from the rows kept so far
@@ -128,19 +131,20 @@ def _prepare_reviews(df: DataFrame, by: Sequence[str] | None, drop_null_ids: boo
     if drop_null_ids:
         kept = kept.filter(F.col("id").isNotNull())
     dated = kept.withColumn("last_review", _as_date(kept, "last_review"))
-    filled = fill_earliest_date(dated, "last_review", by)
+    filled = fill_earliest_date(dated, "last_review", by, few_groups=few_groups)
     rate = F.col("reviews_per_month")
     return filled.withColumn("reviews_per_month", F.coalesce(rate, F.lit(0.0)))
 
 
 def enrich_listings(df: DataFrame, by: Sequence[str] | None = None,
-                    drop_null_ids: bool = False) -> DataFrame:
+                    drop_null_ids: bool = False, few_groups: bool = False) -> DataFrame:
     """Clean one listings file and add ``price_range`` and ``price_per_review``.
 
     ``by`` names the column(s) that identify a file when several files are cleaned at once;
-    each file then gets its own earliest review date.
+    each file then gets its own earliest review date (``few_groups``: see
+    :func:`fill_earliest_date`).
     """
-    prepared = _prepare_reviews(df, by, drop_null_ids)
+    prepared = _prepare_reviews(df, by, drop_null_ids, few_groups)
     return (drop_missing(prepared, ["latitude", "longitude"])
             .withColumn("price_range", price_range(F.col("price")))
             .withColumn("price_per_review",
