@@ -335,16 +335,21 @@ WHERE step <= coalesce((SELECT min(step) FROM checks WHERE actual <> expected),
 
 
 def listing_quality_gate(spark: SparkSession, data_dir: str,
-                         expected_count: int | None = None) -> DataFrame:
+                         expected_count: int | None = None,
+                         raise_on_failure: bool = False) -> DataFrame:
     """Checks of a staged load, in order, up to and including the first failure.
 
-    The rows are reported; :func:`plinth.operators.quality.enforce` turns a failure into an
-    error, as the full-refresh job does before it publishes.
+    The rows are the report. With ``raise_on_failure`` a failed check then raises
+    :class:`plinth.operators.quality.QualityGateError` (carrying the rows), as the full-refresh
+    job does before it would publish.
     """
     report = quality.quality_report(staged(spark, data_dir), expected_count)
-    return quality.stop_at_first_failure(report).select(
+    rows = quality.stop_at_first_failure(report).select(
         F.col("step").cast(T.IntegerType()).alias("step"), "check_name", "expected", "actual",
         "passed")
+    if raise_on_failure:
+        quality.enforce(rows)
+    return rows
 
 
 # --- CSV round trip -----------------------------------------------------------------------

@@ -85,3 +85,14 @@ def test_registered_sql_functions_agree_with_the_jobs(spark, data_root):
     means = {r["genre_id"]: r["avg_price"] for r in B.genre_avg_price(spark, data_dir).collect()}
     for genre, value in means.items():
         assert spark.sql(f"SELECT avg_price_by_genre({genre}) AS v").first()["v"] == value
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_quality_gate_raises_exactly_when_its_last_check_failed(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    rows = L.listing_quality_gate(spark, data_dir).orderBy("step").collect()
+    if rows[-1]["passed"]:
+        L.listing_quality_gate(spark, data_dir, raise_on_failure=True).collect()
+    else:
+        with pytest.raises(QualityGateError):
+            L.listing_quality_gate(spark, data_dir, raise_on_failure=True)
