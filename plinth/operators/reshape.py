@@ -14,8 +14,9 @@ STANDARD_ROOM_TYPES = ["Entire home/apt", "Private room", "Shared room"]
 
 
 def column_label(value: str) -> str:
-    """Lower-case ``value`` and turn each run of non-alphanumeric characters into '_'."""
-    return re.sub(r"[^0-9a-z]+", "_", value.lower())
+    """Lower-case ``value`` and turn each run of characters other than (Unicode) letters and
+    digits into one '_'."""
+    return re.sub(r"(?:[^\w]|_)+", "_", value.lower())
 
 
 def pivot_grid(df: DataFrame, row_key: str, col_key: str,
