@@ -154,3 +154,25 @@ def test_text_and_binary_round_trips(spark):
         assert sorted(map(str, got.collect())) == sorted(map(str, df.collect()))
     blocks = matrix_files.export_binary(df, os.path.join(scratch, "blocks"), "npy", 2).collect()
     assert sorted(r["rows"] for r in blocks) == [1, 2, 2]
+
+
+def test_new_matrices_and_caller_aggregates(spark):
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    assert np.array_equal(_dense(X.range_matrix(spark, 3, 3)), np.arange(1, 10).reshape(3, 3))
+    assert np.array_equal(_dense(X.range_matrix(spark, 10, 1)), np.arange(1, 11).reshape(10, 1))
+    drawn = _dense(X.range_matrix(spark, 6, 6, seed=1))
+    assert drawn.shape == (6, 6) and np.all((drawn >= 0) & (drawn < 100))
+
+    @pandas_udf("double")
+    def spread(v: pd.Series) -> float:
+        return float(v.max() - v.min())
+
+    df = _table(spark, {1: [[1, 5, 2], [7, 0, 3]]})
+    for axis, expected in [(0, [6, 5, 1]), (1, [4, 7])]:
+        got = sorted((r["idx"], r["value"]) for r in X.reduce_axis(df, spread, axis).collect())
+        assert [v for _, v in got] == expected
+        got = sorted((r["idx"], r["value"]) for r in
+                     X.reduce_axis(df, lambda v: F.max(v) - F.min(v), axis).collect())
+        assert [v for _, v in got] == expected
