@@ -31,7 +31,7 @@ def reprice_genre(books: DataFrame, genre_id: int, pct: float,
     """
     match = F.col("genre_id") == F.lit(genre_id)
     factor = F.lit(1).cast("decimal(10,4)") + F.lit(str(pct)).cast("decimal(10,4)") / F.lit(100)
-    scale = T._parse_datatype_string(price_type).scale
+    scale = T.DataType.fromDDL(price_type).scale
     new_price = F.round(F.col("price") * factor, scale).cast(price_type)
     observation = Observation("genre_reprice")
     updated = books.withColumn("price", F.when(match, new_price).otherwise(F.col("price")))
@@ -106,7 +106,9 @@ def demand_repricing(books: DataFrame, sales: DataFrame, threshold: int = 5,
     which is exact. A price that no longer fits ``price_type`` fails the job. Returns one row
     per book whose price changed: bumps, old and new price.
     """
-    dtype = T._parse_datatype_string(price_type)
+    dtype = T.DataType.fromDDL(price_type)
+    if not isinstance(dtype, T.DecimalType):
+        raise TypeError("price_type must be a decimal type, such as decimal(10,2)")
     per_statement = (sales.join(books.select("book_id"), "book_id", "left_semi")
                      .groupBy("book_id", statement)
                      .agg(F.sum("quantity").alias("__q"), F.count(F.lit(1)).alias("__rows")))
