@@ -112,12 +112,26 @@ def _as_date(df: DataFrame, column: str) -> Column:
     return parse_date(F.col(column))
 
 
+def clean_listings_parts(df: DataFrame) -> tuple[dict[str, Column], Column]:
+    """The cleaning as column expressions over ``df``'s columns and a row filter.
+
+    Missing names and host names become 'Unknown', prices and stays are banded, and rows with
+    a price <= 0 are dropped (NULL prices stay). Having the steps as expressions lets a job
+    profile the input and the cleaned table in the same pass over the rows.
+    """
+    exprs = {c: F.col(c) for c in df.columns}
+    for c in ("name", "host_name"):
+        exprs[c] = F.coalesce(F.col(c), F.lit("Unknown"))
+    exprs["price_category"] = price_category(F.col("price"))
+    exprs["length_of_stay_category"] = stay_category(F.col("minimum_nights"))
+    keep = (F.col("price") > 0) | F.col("price").isNull()
+    return exprs, keep
+
+
 def clean_listings(df: DataFrame) -> DataFrame:
     """Name missing names, band prices and stays, and drop prices <= 0 (NULL prices stay)."""
-    return (df.fillna({"name": "Unknown", "host_name": "Unknown"})
-            .withColumn("price_category", price_category(F.col("price")))
-            .withColumn("length_of_stay_category", stay_category(F.col("minimum_nights")))
-            .transform(lambda d: drop_invalid_prices(d, keep_null=True)))
+    exprs, keep = clean_listings_parts(df)
+    return df.filter(keep).select(*[e.alias(c) for c, e in exprs.items()])
 
 
 def _prepare_reviews(df: DataFrame, by: Sequence[str] | None, drop_null_ids: bool,

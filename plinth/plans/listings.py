@@ -47,23 +47,34 @@ LISTING_CLEAN_SQL = CLEAN_SQL + "SELECT * FROM clean"
 def listing_clean(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Clean the listings file, validate it and write it as CSV; returns the cleaned rows.
 
-    Profiles and missing-value counts before and after cleaning are written beside the CSV
-    (``<output>/profile``); the job fails if a name or host name is still NULL or a price
-    <= 0 remains.
+    One aggregation pass over the input yields the profiles (type and non-missing count of
+    every column) and missing-value counts before and after cleaning, and the checks; they are
+    written beside the CSV (``<output>/profile``, ``<output>/missing``). The job fails if a
+    name or host name is still NULL or a price <= 0 remains; otherwise a second pass writes
+    the cleaned rows as a CSV folder with a header (``<output>/cleaned``).
     """
     out = output_path or scratch_path(spark, "listing_clean")
     raw = listings(spark, data_dir)
-    clean = cleaning.clean_listings(raw)
-    before = quality.profile_columns(raw).withColumn("stage", F.lit("before"))
-    after = quality.profile_columns(clean).withColumn("stage", F.lit("after"))
-    profile = before.unionByName(after)
-    report = quality.quality_report(clean, None, ("name", "host_name"),
-                                    {"price_not_positive": F.col("price") <= 0})
-    quality.enforce(report)
-    profile.coalesce(1).write.mode("overwrite").parquet(f"{out}/profile")
-    missing = (quality.missing_counts(raw).withColumn("stage", F.lit("before"))
-               .unionByName(quality.missing_counts(clean).withColumn("stage", F.lit("after"))))
-    missing.coalesce(1).write.mode("overwrite").parquet(f"{out}/missing")
+    exprs, keep = cleaning.clean_listings_parts(raw)
+    stages = {"before": ({c: F.col(c) for c in raw.columns}, F.lit(True)),
+              "after": (exprs, keep)}
+    checks = {"null_name": keep & exprs["name"].isNull(),
+              "null_host_name": keep & exprs["host_name"].isNull(),
+              "price_not_positive": keep & (exprs["price"] <= 0)}
+    rows = quality.profile_stages(raw, stages, checks).collect()
+    profile = [r for r in rows if r["stage"] != "checks"]
+    schema = "stage string, position int, column_name string, data_type string, " \
+             "non_null_count bigint, row_count bigint"
+    spark.createDataFrame(profile, schema).write.mode("overwrite").parquet(f"{out}/profile")
+    missing = [(r["stage"], r["column_name"], r["row_count"] - r["non_null_count"])
+               for r in profile if r["row_count"] > r["non_null_count"]]
+    (spark.createDataFrame(missing, "stage string, column_name string, missing_count bigint")
+     .write.mode("overwrite").parquet(f"{out}/missing"))
+    failed = [r for r in rows if r["stage"] == "checks" and r["non_null_count"] > 0]
+    if failed:
+        listed = ", ".join(f"{r['column_name']}: {r['non_null_count']} rows" for r in failed)
+        raise quality.QualityGateError(f"cleaned listings fail their checks ({listed})", failed)
+    clean = raw.filter(keep).select(*[e.alias(c) for c, e in exprs.items()])
     csv_io.write_csv(clean, f"{out}/cleaned")
     return clean
 

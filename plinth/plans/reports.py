@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plinth.concurrency import run_together
 from plinth.plans import listings as L
 from plinth.session import scratch_path
 from plinth.sources import csv as csv_io
@@ -38,15 +39,15 @@ def listing_chart_statistics(spark: SparkSession, data_dir: str,
     listings. Returns one row per dataset: chart name, where it was written and its rows.
     """
     out = output_path or scratch_path(spark, "listing_charts")
-    written = []
-    for chart, job in CHARTS.items():
-        path = f"{out}/{chart}"
-        job(spark, data_dir).write.mode("overwrite").parquet(path)
-        rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
-        written.append(rows.select(F.lit(chart).alias("chart"), F.lit(path).alias("path"),
-                                   "row_count"))
-    result = written[0]
-    for part in written[1:]:
+    paths = {chart: f"{out}/{chart}" for chart in CHARTS}
+    run_together([(lambda job=job, path=paths[chart]:
+                   job(spark, data_dir).write.mode("overwrite").parquet(path))
+                  for chart, job in CHARTS.items()])
+    counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(chart).alias("chart"), F.lit(path).alias("path"), "row_count")
+              for chart, path in paths.items()]
+    result = counts[0]
+    for part in counts[1:]:
         result = result.unionByName(part)
     return result
 
@@ -65,11 +66,16 @@ def listing_trend_report(spark: SparkSession, data_dir: str,
     series (date column first) as CSV with a header. Returns the monthly series as written.
     """
     out = output_path or scratch_path(spark, "listing_trend")
-    L.borough_room_price_pivot(spark, data_dir).write.mode("overwrite").parquet(f"{out}/price_grid")
-    L.listing_metrics_melt(spark, data_dir).write.mode("overwrite").parquet(f"{out}/metrics_long")
-    (L.listing_availability_status(spark, data_dir).write.mode("overwrite")
-     .parquet(f"{out}/availability_status"))
-    L.listing_column_stats(spark, data_dir).write.mode("overwrite").parquet(f"{out}/column_stats")
+    outputs = {
+        "price_grid": L.borough_room_price_pivot, "metrics_long": L.listing_metrics_melt,
+        "availability_status": L.listing_availability_status,
+        "column_stats": L.listing_column_stats,
+    }
     monthly = L.monthly_review_totals(spark, data_dir).select(*MONTHLY_SCHEMA.fieldNames())
-    csv_io.write_csv(monthly.orderBy("last_review"), f"{out}/monthly_reviews")
+    actions = [(lambda job=job, name=name:
+                job(spark, data_dir).write.mode("overwrite").parquet(f"{out}/{name}"))
+               for name, job in outputs.items()]
+    actions.append(lambda: csv_io.write_csv(monthly.orderBy("last_review"),
+                                            f"{out}/monthly_reviews"))
+    run_together(actions)
     return csv_io.read_csv(spark, f"{out}/monthly_reviews", MONTHLY_SCHEMA)

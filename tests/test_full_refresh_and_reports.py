@@ -96,3 +96,26 @@ def test_quality_gate_raises_exactly_when_its_last_check_failed(spark, data_root
     else:
         with pytest.raises(QualityGateError):
             L.listing_quality_gate(spark, data_dir, raise_on_failure=True)
+
+
+def test_clean_job_profiles_both_stages_in_one_pass_and_writes_the_csv(spark, data_root):
+    from plinth.operators import quality
+    from plinth.sources import csv as csv_io
+
+    data_dir = os.path.join(data_root, "odd")
+    out = tempfile.mkdtemp(prefix="clean-")
+    clean = L.listing_clean(spark, data_dir, out)
+    raw = L.listings(spark, data_dir)
+    profile = {(r["stage"], r["column_name"]): (r["data_type"], r["non_null_count"], r["row_count"])
+               for r in spark.read.parquet(f"{out}/profile").collect()}
+    for stage, table in (("before", raw), ("after", clean)):
+        for r in quality.profile_columns(table).collect():
+            assert profile[(stage, r["column_name"])] == (
+                r["data_type"], r["non_null_count"], r["row_count"])
+    missing = {(r["stage"], r["column_name"]): r["missing_count"]
+               for r in spark.read.parquet(f"{out}/missing").collect()}
+    for r in quality.missing_counts(raw).collect():
+        assert missing[("before", r["column_name"])] == r["missing_count"]
+    assert ("after", "name") not in missing
+    back = csv_io.read_csv(spark, f"{out}/cleaned", clean.schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, clean.collect()))
