@@ -79,8 +79,13 @@ def ordered_index(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colu
 
 
 def running_sum(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                value: Column, out_col: str, num_slices: int | None = None) -> DataFrame:
-    """Add the inclusive running sum of ``value`` within each group in the given order."""
+                value: Column, out_col: str, num_slices: int | None = None,
+                total_col: str | None = None) -> DataFrame:
+    """Add the inclusive running sum of ``value`` within each group in the given order.
+
+    With ``total_col`` each row also gets its group's grand total. Both come from the small
+    per-slice totals table, joined back on (group, slice), so no step gathers a group.
+    """
     ranged, order_keys = _sliced(df, group_cols, order, num_slices)
     ranged = ranged.withColumn("__value", value)
     local_w = Window.partitionBy(*group_cols, _SLICE).orderBy(*order_keys).rowsBetween(
@@ -89,12 +94,14 @@ def running_sum(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column
     totals = ranged.groupBy(*group_cols, _SLICE).agg(F.sum("__value").alias("__total"))
     before = Window.partitionBy(*group_cols).orderBy(_SLICE).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = _renamed(totals.withColumn("__offset", F.sum("__total").over(before)),
-                       [*group_cols, _SLICE])
+    offsets = (totals.withColumn("__offset", F.sum("__total").over(before))
+               .withColumn("__grand", F.sum("__total").over(Window.partitionBy(*group_cols))))
+    offsets = _renamed(offsets, [*group_cols, _SLICE])
     joined = local.join(offsets, _null_safe_on(local, offsets, [*group_cols, _SLICE]))
     keep = [local[c] for c in df.columns]
     total = (F.coalesce(offsets["__offset"], F.lit(0)) + local["__local"]).alias(out_col)
-    return joined.select(*keep, total)
+    extra = [offsets["__grand"].alias(total_col)] if total_col else []
+    return joined.select(*keep, total, *extra)
 
 
 def rolling_mean(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],

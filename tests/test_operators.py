@@ -190,3 +190,24 @@ def test_month_calendar_has_no_gaps(spark):
     series = reshape.monthly_series(df, "d", {"n": F.count("x")}, {"n": 0}).orderBy("d").collect()
     assert len(series) == 14 and series[0]["d"] == dt.date(2019, 1, 31)
     assert series[-1]["d"] == dt.date(2020, 2, 29) and sum(r["n"] for r in series) == 3
+
+
+def test_exact_quantiles_on_a_hot_group_match_numpy(spark):
+    from plinth.operators.stats import exact_quantiles
+
+    rng = np.random.default_rng(11)
+    # Made-up values: one group holds most rows, with ties, NULLs and a one-row group.
+    groups = np.where(rng.random(6000) < 0.75, "hot", rng.choice(["a", "b"], 6000))
+    values = np.round(rng.normal(100, 30, 6000), 1)
+    pdf = pd.DataFrame({"g": groups, "v": values})
+    pdf.loc[::50, "v"] = np.nan
+    pdf = pd.concat([pdf, pd.DataFrame({"g": ["single"], "v": [5.0]})])
+    df = spark.createDataFrame(pdf).withColumn("v", F.when(~F.isnan("v"), F.col("v")))
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    for g, part in pdf.dropna().groupby("g"):
+        assert got[g]["n"] == len(part)
+        for i, q in enumerate(np.quantile(part["v"].to_numpy(), probs)):
+            assert math.isclose(got[g][f"q{i}"], q, rel_tol=1e-12, abs_tol=1e-9), (g, i)
+    whole = exact_quantiles(df, [], "v", [0.5], ["median"]).first()
+    assert math.isclose(whole["median"], float(np.median(pdf["v"].dropna())))
