@@ -24,12 +24,6 @@ _SLICE = "__plinth_slice"
 _SEQ = "__plinth_seq"
 
 
-def _num_slices(df: DataFrame, num_slices: int | None) -> int:
-    if num_slices:
-        return num_slices
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     """Null-safe equality of ``left[c]`` and ``right["__k_" + c]`` for every column."""
     cond = F.lit(True)
@@ -47,8 +41,12 @@ def _sliced(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
     keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
     order_keys = [*order, F.col(_TIE).asc()]
     range_keys = [F.col(g).asc_nulls_first() for g in group_cols] + order_keys
-    ranged = (keyed.repartitionByRange(_num_slices(df, num_slices), *range_keys)
-              .sortWithinPartitions(*range_keys)
+    # Without an explicit slice count the range exchange takes the session's shuffle
+    # partitions and adaptive execution may merge neighbouring ranges of a small input; merged
+    # ranges stay contiguous, so partition ids still follow the order.
+    by_range = (keyed.repartitionByRange(num_slices, *range_keys) if num_slices
+                else keyed.repartitionByRange(*range_keys))
+    ranged = (by_range.sortWithinPartitions(*range_keys)
               .withColumn(_SLICE, F.spark_partition_id())
               .withColumn(_SEQ, F.monotonically_increasing_id()))
     # The slices are read twice (rows and per-slice totals). Range bounds come from a sample
