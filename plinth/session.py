@@ -15,18 +15,26 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", app_name: str = "plinth",
                   shuffle_partitions: int | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
+                  conf: dict[str, str] | None = None,
+                  partition_mb: int = 128) -> SparkSession:
     """Build (or reuse) a session with the settings the library's jobs assume.
 
-    AQE is on so that shuffle partitions are coalesced and skewed joins split at run time;
-    the UI is off because batch jobs do not need it.
+    AQE is on so that shuffle partitions are coalesced to about ``partition_mb`` each and
+    skewed joins are split at run time; file scans are split to the same size, so a task's
+    input and its shuffle output both fit comfortably in executor memory. On a large cluster
+    set ``shuffle_partitions`` high enough for the biggest shuffle (AQE merges the surplus).
+    The UI is off because batch jobs do not need it.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
+    size = f"{int(partition_mb)}m"
     settings = {
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.files.maxPartitionBytes": size,
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{int(partition_mb) * 2}m",
         "spark.sql.session.timeZone": "UTC",
     }
     if shuffle_partitions is not None:
