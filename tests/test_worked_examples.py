@@ -214,3 +214,37 @@ def test_join_examples(spark):
                                   "book_id long, author_id long")
     got = sorted(tuple(r) for r in joins.prolific_authors(authors, books).collect())
     assert got == [(1, "Ann"), (2, "Ann")]
+
+
+def test_checked_csv_reader_and_small_selections(spark):
+    from plinth.sources import csv as csv_io
+
+    scratch = tempfile.mkdtemp(prefix="csv-examples-")
+    one = spark.createDataFrame([(1, "a")], "id long, name string")
+    two = spark.createDataFrame([(1, "a"), (2, None)], "id long, name string")
+    csv_io.write_csv(one, os.path.join(scratch, "one"))
+    csv_io.write_csv(two, os.path.join(scratch, "two"))
+    with pytest.raises(ValueError):
+        csv_io.read_csv_checked(spark, os.path.join(scratch, "one"), one.schema)
+    with pytest.raises(ValueError):
+        csv_io.read_csv_checked(spark, "", one.schema)
+    back = csv_io.read_csv_checked(spark, os.path.join(scratch, "two"), two.schema)
+    assert sorted(map(tuple, back.collect())) == [(1, "a"), (2, None)]
+    assert cleaning.select_columns(two, {"id": "key"}).columns == ["key"]
+    assert cleaning.select_columns(two.unionByName(two), ["id"]).count() == 4
+    ordered = topk.sort_rows(
+        spark.createDataFrame([(1, 5, 1), (2, None, 0), (3, 5, None), (4, 9, 3)],
+                              "id long, price long, reviews long"),
+        [F.col("price").desc_nulls_last(), F.col("reviews").asc_nulls_last()])
+    assert [r["id"] for r in ordered.collect()] == [4, 1, 3, 2]
+
+
+def test_facet_filters_switch_off_at_all(spark):
+    rates = spark.createDataFrame([(c, s, 1.0) for c in (1, 2, 3) for s in ("male", "female")],
+                                  "Pclass int, Sex string, SurvivalRate double")
+    pick = lambda p, s: sorted((r[0], r[1]) for r in
+                               cleaning.filter_facets(rates, {"Pclass": p, "Sex": s}).collect())
+    assert len(pick("All", "All")) == 6
+    assert pick("1", "All") == [(1, "female"), (1, "male")]
+    assert pick("All", "female") == [(1, "female"), (2, "female"), (3, "female")]
+    assert pick("3", "male") == [(3, "male")]
