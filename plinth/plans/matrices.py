@@ -50,18 +50,41 @@ def matrix_transpose(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.transpose(matrix_rows(spark, data_dir)).select("matrix_id", "i", "vals")
 
 
+# Matrix 1 read in row-major order and cut into 2 rows.
+MATRIX_RESHAPE_SQL = """
+WITH cells AS (SELECT i, unnest(generate_series(0, len(vals) - 1)) AS j, unnest(vals) AS v,
+                      len(vals) AS c FROM matrix_rows WHERE matrix_id = 1),
+total AS (SELECT count(*) AS n FROM cells)
+SELECT ((i * c + j) // (n // 2))::BIGINT AS i, list(v ORDER BY i * c + j) AS vals
+FROM cells, total GROUP BY 1"""
+
+
 def matrix_reshape(spark: SparkSession, data_dir: str, matrix_id: int = 1,
                    shape: tuple[int, int] = (2, -1)) -> DataFrame:
     """One matrix reshaped in row-major order (one dimension may be -1)."""
     return X.reshape(one_matrix(spark, data_dir, matrix_id), shape).select("i", "vals")
 
 
+# Matrix 1 cut into 2 equal parts along its columns.
+MATRIX_SPLIT_SQL = """
+WITH cells AS (SELECT i, unnest(generate_series(0, len(vals) - 1)) AS j, unnest(vals) AS v,
+                      len(vals) AS c FROM matrix_rows WHERE matrix_id = 1)
+SELECT (j // (c // 2))::INTEGER AS part, i, list(v ORDER BY j) AS vals FROM cells GROUP BY 1, 2"""
+
+
 def matrix_split(spark: SparkSession, data_dir: str, matrix_id: int = 1, n: int = 2,
                  axis: int = 1) -> DataFrame:
     """One matrix cut into n equal parts along an axis."""
     return X.split(one_matrix(spark, data_dir, matrix_id), n, axis)
 
 
+# Matrix 1 stacked on top of itself.
+MATRIX_CONCAT_SQL = """
+SELECT i, vals FROM matrix_rows WHERE matrix_id = 1
+UNION ALL SELECT i + (SELECT count(*) FROM matrix_rows WHERE matrix_id = 1), vals
+FROM matrix_rows WHERE matrix_id = 1"""
+
+
 def matrix_concat(spark: SparkSession, data_dir: str, a: int = 1, b: int = 1,
                   axis: int = 0) -> DataFrame:
     """Two matrices joined along an axis (rows stacked for 0, columns appended for 1)."""

@@ -15,6 +15,9 @@ from tests.oracle import assert_same_rows
 
 CASES = {
     "matrix_transpose": M.MATRIX_TRANSPOSE_SQL,
+    "matrix_reshape": M.MATRIX_RESHAPE_SQL,
+    "matrix_split": M.MATRIX_SPLIT_SQL,
+    "matrix_concat": M.MATRIX_CONCAT_SQL,
     "matrix_axis_sums": M.MATRIX_AXIS_SUMS_SQL,
     "matrix_axis_means": M.MATRIX_AXIS_MEANS_SQL,
     "matrix_axis_medians": M.MATRIX_AXIS_MEDIANS_SQL,
