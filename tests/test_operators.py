@@ -211,3 +211,15 @@ def test_exact_quantiles_on_a_hot_group_match_numpy(spark):
             assert math.isclose(got[g][f"q{i}"], q, rel_tol=1e-12, abs_tol=1e-9), (g, i)
     whole = exact_quantiles(df, [], "v", [0.5], ["median"]).first()
     assert math.isclose(whole["median"], float(np.median(pdf["v"].dropna())))
+
+
+def test_deep_pages_number_rows_in_parallel_and_agree_with_shallow_pages(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    rows = read_table(spark, data_dir, "listing_rows").select("id", "name", "price")
+    order = [F.col("id").asc()]
+    for offset, count in [(0, 5), (1, 1), (100, 7), (rows.count() - 3, 10)]:
+        shallow = topk.rows_at(rows, order, offset, count).orderBy("position").collect()
+        deep = topk.rows_at(rows, order, offset, count, small_limit=0).orderBy("position").collect()
+        assert [r["position"] for r in deep] == [r["position"] for r in shallow]
+        assert [r["id"] for r in deep] == [r["id"] for r in shallow]
+        assert [r["position"] for r in shallow] == list(range(offset, offset + len(shallow)))
