@@ -32,10 +32,12 @@ WITH clean AS (
 
 
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings export (table ``listing_rows``) as stored."""
     return read_table(spark, data_dir, "listing_rows")
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned listings that most reports start from (names filled, bands, prices > 0)."""
     return cleaning.clean_listings(listings(spark, data_dir))
 
 
@@ -324,6 +326,7 @@ LISTING_STAGE_TRANSFORM_SQL = STAGE_SQL + "SELECT * FROM staged"
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings staged for the daily load (see :func:`listing_stage_transform`)."""
     return cleaning.stage_listings(listings(spark, data_dir))
 
 

@@ -17,10 +17,12 @@ from plinth.sources.tables import read_table
 
 
 def matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored matrices, one row per matrix row."""
     return read_table(spark, data_dir, "matrix_rows").select("matrix_id", "i", "vals")
 
 
 def one_matrix(spark: SparkSession, data_dir: str, matrix_id: int) -> DataFrame:
+    """The rows ``(i, vals)`` of one stored matrix."""
     return matrix_rows(spark, data_dir).filter(F.col("matrix_id") == matrix_id).select("i", "vals")
 
 

@@ -14,6 +14,7 @@ from plinth.sources.tables import read_table
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's transactions as stored."""
     return read_table(spark, data_dir, "transactions")
 
 
