@@ -11,6 +11,7 @@ first array.
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -81,8 +82,12 @@ def _writer(base: str, fmt: str, block_rows: int):
         folder = f"{root.rstrip('/')}/matrix-{matrix_id}"
         filesystem.create_dir(folder, recursive=True)
         name = f"{folder}/rows-{first:012d}.{fmt}"
-        with filesystem.open_output_stream(name) as stream:
+        # Written under a name of its own, then moved into place: a retried or speculative
+        # attempt replaces the file whole and readers never see a partial one.
+        partial = f"{folder}/.rows-{first:012d}.{uuid.uuid4().hex}.partial"
+        with filesystem.open_output_stream(partial) as stream:
             stream.write(buf.getvalue())
+        filesystem.move(partial, name)
         return pd.DataFrame({"matrix_id": [matrix_id], "file": [name], "rows": [len(pdf)]})
 
     return write_block
@@ -94,7 +99,7 @@ def export_binary(rows: DataFrame, path: str | None, fmt: str = "npy",
 
     Blocks are written by the executors (one pandas group per block, so no task ever holds
     more than one block), each to a fixed name ``matrix-<id>/rows-<first row>.<fmt>``; a
-    retried task overwrites its own file. Returns one row per file written. ``path`` must be
+    retried task replaces its own file. Returns one row per file written. ``path`` must be
     storage that every executor can reach (a URI such as ``hdfs://`` or a shared mount).
     """
     if fmt not in BINARY_FORMATS:
