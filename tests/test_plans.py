@@ -61,3 +61,18 @@ def test_top_k_is_limited_inside_each_task(spark, data_root):
     rows = read_table(spark, data_dir, "transactions")
     per_user = topk.top_per_group(rows, ["user_id"], [F.col("price").desc()], 3)
     assert "WindowGroupLimit" in _plan(per_user)
+
+
+@pytest.mark.parametrize("name", ["borough_price_box_stats", "borough_price_outliers",
+                                  "listing_column_stats", "listing_sorted"])
+def test_jobs_plan_and_agree_without_adaptive_execution(spark, data_root, name):
+    from tests.oracle import assert_same_rows
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        job = getattr(L, name)
+        assert_same_rows(job(spark, data_dir), data_dir, getattr(L, name.upper() + "_SQL"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
