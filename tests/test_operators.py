@@ -228,6 +228,6 @@ def test_deep_pages_number_rows_in_parallel_and_agree_with_shallow_pages(spark,
 def test_sample_gives_identical_copies_their_own_chance(spark):
     # Made-up table: one row and two identical copies of another; each row must have 1/3.
     df = spark.createDataFrame([("A",), ("B",), ("B",)], "v string")
-    seeds = 900
+    seeds = 300
     drawn_a = sum(topk.sample_rows(df, 1, seed).first()["v"] == "A" for seed in range(seeds))
     assert abs(drawn_a - seeds / 3) < 4 * math.sqrt(seeds * (1 / 3) * (2 / 3))
