@@ -12,21 +12,20 @@ The least value itself identifies the sampled term and its t, so 16 bits of it a
 
 from __future__ import annotations
 
-import hashlib
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from plinth.llm import ranges, textbatch
+from plinth.llm import textbatch
 
 SAMPLES = 64
 TERM_SLOTS = 2**17
 WORDS_PER_TERM = 5
 _ROWS = 2**14
+_BATCH_ROWS = 1000
 _tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
 
@@ -87,79 +86,32 @@ def likeness(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (one == other).mean(axis=1)
 
 
-def fingerprint(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row of ``docs``; a null text counts as empty."""
+def fingerprint(docs: DataFrame, columns: dict[str, str] | None = None,
+                compared: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Replace text columns of ``docs`` by fingerprints, and compare some of them row by row.
+
+    ``columns`` maps a text column to the name of its fingerprint (default ``text`` to
+    ``fingerprint``); ``compared`` maps a new column to the two text columns whose likeness it
+    holds. All other columns are kept. A null text counts as empty; two texts without words are
+    alike, and one without words is unlike any other. Equal texts of a batch are hashed once.
+    """
+    columns, compared = columns or {"text": "fingerprint"}, compared or {}
+    kept = [c for c in docs.columns if c not in columns]
+    names = [*kept, *columns.values(), *compared]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(to_text(signatures(batch.column("text"))), pa.string())],
-                ["doc_id", "fingerprint"])
-
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, fingerprint string")
-
-
-def spliced(text: str, other: str) -> str:
-    """``text`` with its last half replaced by as much of the start of ``other``."""
-    half = len(text) // 2
-    return text[:len(text) - half] + other[:half]
-
-
-_COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-             "edited_fingerprint string, near_edited double, near_next double")
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair every row with the one after it in its range; the row at a range's end is only read."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = (pa.concat_tables([held, table]) if held is not None else table).combine_chunks()
-        held = table.slice(table.num_rows - 1)
-        if table.num_rows < 2:
-            continue
-        texts = ["" if t is None else t for t in table["text"].to_pylist()]
-        area, tail = table["range"].to_numpy(), table["closing"].to_numpy()
-        use = np.flatnonzero((area[1:] == area[:-1]) & ~tail[:-1])
-        edited = [spliced(texts[i], texts[i + 1]) for i in use]
-        own = signatures(table["text"].combine_chunks())
-        new = signatures(pa.array(edited, pa.large_string()))
-        yield pa.RecordBatch.from_arrays([
-            table["doc_id"].combine_chunks().take(pa.array(use)),
-            pa.array([len(texts[i]) for i in use], pa.int64()),
-            pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited], pa.string()),
-            pa.array(to_text(own[use]), pa.string()), pa.array(to_text(new), pa.string()),
-            pa.array(likeness(own[use], new), pa.float64()),
-            pa.array(likeness(own[use], own[use + 1]), pa.float64()),
-        ], ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-
-
-def compare_with_edits(docs: DataFrame, rows_per_range: int = 500) -> DataFrame:
-    """Fingerprint every text and an edited one, and compare them with each other and the next text.
-
-    The next text is that of the next smaller ``doc_id``; the smallest is followed by the largest.
-    The edit replaces a text's second half by the start of the next text. The table is cut into
-    ranges of ``doc_id``; each range also receives the first row of the one that follows it, so
-    texts are shuffled once and ranges are compared independently. Rows with equal ids follow each
-    other in order of their texts; a null id counts as the smallest.
-    """
-    lowest = -2**63
-    keyed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(lowest)).alias("key"))
-    size = keyed.agg(F.count("*").alias("n"), F.max("key").alias("last")).first()
-    splits = ranges.split_keys(keyed, "key", math.ceil(size.n / rows_per_range))
-    keyed = keyed.withColumn("own", ranges.range_of(F.col("key"), splits))
-    at_split = F.col("key").isin(splits) if len(splits) <= 10 else F.lit(False)
-    if len(splits) > 10:
-        marks = docs.sparkSession.createDataFrame([(s,) for s in splits], "key long")
-        keyed = keyed.join(F.broadcast(marks.withColumn("mark", F.lit(True))), "key", "left")
-        at_split = F.coalesce(F.col("mark"), F.lit(False))
-    place = lambda area, closing: F.struct(area.cast("int").alias("range"), F.lit(closing).alias("closing"))
-    places = F.array_compact(F.array(
-        place(F.col("own"), False),
-        F.when(at_split, place(F.col("own") + 1, True)),
-        F.when(F.col("key") == F.lit(size.last if size.last is not None else lowest), place(F.lit(0), True))))
-    placed = keyed.select("doc_id", "text", "key", F.explode(places).alias("at")).select(
-        "doc_id", "text", "key", "at.range", "at.closing")
-    return (placed.repartition("range").sortWithinPartitions("range", "closing", F.desc("key"), "text")
-            .select(F.col("doc_id").cast("long").alias("doc_id"), "text", "range", "closing")
-            .mapInArrow(_compare, _COMPARED))
+            for at in range(0, batch.num_rows, _BATCH_ROWS):
+                some = batch.slice(at, _BATCH_ROWS)
+                texts = pa.concat_arrays([some.column(c).cast(pa.large_string()).fill_null("") for c in columns])
+                coded = texts.dictionary_encode()
+                samples = signatures(coded.dictionary)[coded.indices.to_numpy()].reshape(len(columns), -1, SAMPLES)
+                of = dict(zip(columns, samples))
+                yield pa.RecordBatch.from_arrays(
+                    [*(some.column(c) for c in kept), *(pa.array(to_text(of[c]), pa.string()) for c in columns),
+                     *(pa.array(likeness(of[a], of[b]), pa.float64()) for a, b in compared.values())], names)
+
+    schema = T.StructType([docs.schema[c] for c in kept]
+                          + [T.StructField(c, T.StringType()) for c in columns.values()]
+                          + [T.StructField(c, T.DoubleType()) for c in compared])
+    return docs.select(*kept, *columns).mapInArrow(run, schema)

@@ -9,8 +9,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Keys sampled for each range; ranges then differ in size by about a tenth.
-KEYS_PER_RANGE = 64
+#: Keys sampled for each range; ranges then differ in size by about a quarter.
+KEYS_PER_RANGE = 16
+#: More ranges than this are never made, so at most a quarter of a million keys are collected.
+MOST_RANGES = 2**14
 
 
 def split_keys(df: DataFrame, key: str, ranges: int) -> list[int]:
@@ -19,6 +21,7 @@ def split_keys(df: DataFrame, key: str, ranges: int) -> list[int]:
     The sample behind them is chosen by a hash of the key, so equal tables give equal ranges
     however they are partitioned. Only sampled keys reach the driver.
     """
+    ranges = min(ranges, MOST_RANGES)
     if ranges <= 1:
         return []
     sample = (df.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("k")).distinct()
@@ -39,3 +42,16 @@ def range_of(key: Column, splits: list[int]) -> Column:
         return pd.Series(np.searchsorted(bounds, keys.to_numpy(np.int64), side="left"))
 
     return find(key)
+
+
+def on_split(key: Column, splits: list[int]) -> Column:
+    """Whether a key is one of the splits."""
+    if not splits:
+        return F.lit(False)
+    bounds = np.array(splits, np.int64)
+
+    @F.pandas_udf("boolean")
+    def found(keys: pd.Series) -> pd.Series:
+        return pd.Series(np.isin(keys.to_numpy(np.int64), bounds))
+
+    return found(key)
