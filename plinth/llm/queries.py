@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm import language_id, packing
+from plinth.llm import language_id, packing, shingle_join
 from plinth.sources.tables import read_table
 
 
@@ -29,3 +29,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = language_id.train_profiles(docs.where(fold(4) != 2))
     found = language_id.identify(docs, profiles)
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share nine tenths of their three-word shingles."""
+    return shingle_join.similar_documents(read_table(spark, data_dir, "documents"))

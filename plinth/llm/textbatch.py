@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2_000_000
+SLICE_ROWS = 2**16
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _SEPARATORS = [0x20, *range(0x09, 0x0E)]
@@ -72,12 +73,15 @@ class TextSlice:
         if not len(self.data):
             return np.zeros(0, np.uint64), np.zeros(self.rows + 1, np.int64)
         starts = self.word_starts()
-        bounds = np.searchsorted(starts, self.offsets)
+        return self.hashes(starts), np.searchsorted(starts, self.offsets)
+
+    def hashes(self, starts: np.ndarray) -> np.ndarray:
+        """64-bit hashes of the words that begin at ``starts``, each up to the next start."""
         if not len(starts):
-            return np.zeros(0, np.uint64), bounds
+            return np.zeros(0, np.uint64)
         up, down = _power(len(self.data))
         sums = np.add.reduceat(_TABLE[self.data] * up[:len(self.data)], starts)
-        return mix(sums * down[starts]), bounds
+        return mix(sums * down[starts])
 
     def word_starts(self) -> np.ndarray:
         inside = _IS_WORD[self.data]
@@ -89,7 +93,10 @@ class TextSlice:
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Cut a column of texts (null counts as empty) into slices of about ``slice_bytes``."""
+    """Cut a column of texts (null counts as empty) into slices of about ``slice_bytes``.
+
+    No slice has more than ``SLICE_ROWS`` texts.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -101,7 +108,7 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlic
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + slice_bytes, side="right")) - 1
-        last = min(max(last, first + 1), len(texts))
+        last = min(max(last, first + 1), first + SLICE_ROWS, len(texts))
         yield TextSlice(first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
         first = last
 
