@@ -17,67 +17,118 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plinth.llm import textbatch
 from plinth.session import scratch_path
 
 WINDOW = 2048
 END_ID = 1
 #: Pieces that are packed together. Larger groups save no measurable padding.
 PIECES_PER_GROUP = 20_000
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_500_000
+_WHITE = b" \t\n\v\f\r"
+_SPACE, _STOP, _ALNUM = (np.isin(np.arange(256), np.frombuffer(chars, np.uint8)) for chars in (
+    _WHITE, b".,", b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
 
 
 class _WordEncoder:
     """Token ids of texts, encoded one distinct word at a time.
 
-    The tokenizer drops white space and never joins tokens across it, so a text's ids are those
-    of its words in order. Words recur, so their ids are remembered as little-endian bytes.
+    The tokenizer lower-cases, drops white space and never joins tokens across it, so a text's
+    ids are those of its words in order. A last comma or full stop after a letter or digit is a
+    token of its own and counts as a word here. Words are known by 64-bit hashes; the ids of
+    known words lie in one array, and the most used ones stay when it is full.
     """
 
     def __init__(self, tokenizer_path: str) -> None:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
-        self._known: dict[bytes, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-
-    def _base(self, word: bytes) -> tuple[bytes, bytes]:
-        """An equivalent lower-case word, and a last comma or full stop that is a token of its own."""
-        if word.isascii():
-            word = word.lower()
-            if word[-1:] in (b",", b".") and word[-2:-1].isalnum():
-                return word[:-1], word[-1:]
-        return word, b""
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, encoded))
-
-    def _learn_plain(self, words: list[bytes]) -> None:
-        """Encode words of letters only in one call: each ends with the only word-ending token it has."""
-        ids = np.array(self._tokenizer.encode_batch_fast([b" ".join(words).decode("utf-8")],
-                                                         add_special_tokens=False)[0].ids, "<u4")
-        stops = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist()
-        if len(stops) == len(words):
-            data = ids.tobytes()
-            self._known.update((w, data[a:b]) for w, a, b in zip(words, [0, *stops], stops))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        known = self._known
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        new = set().union(*split).difference(known)
-        bases = {word: self._base(word) for word in new}
-        missing = list({part for pair in bases.values() for part in pair if part}.difference(known))
-        plain = [w for w in missing if w.decode("utf-8").isalpha()]
-        for at in range(0, len(plain), 500):
-            self._learn_plain(plain[at:at + 500])
-        self._learn([w for w in missing if w not in known])
-        known[b""] = b""
-        known.update((word, known[base] + known[rest]) for word, (base, rest) in bases.items())
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        self._words = np.zeros(0, np.uint64)
+        self._begin = np.zeros(0, np.int64)
+        self._count = np.zeros(0, np.int64)
+        self._used = np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.uint32)
+
+    @staticmethod
+    def _starts(part: textbatch.TextSlice) -> np.ndarray:
+        data, size = part.data, len(part.data)
+        last = np.ones(size, bool)
+        last[:-1] = _SPACE[data[1:]]
+        last[part.offsets[1:][part.offsets[1:] > 0] - 1] = True
+        marks = np.flatnonzero(_STOP[data] & last)
+        marks = marks[marks > 0]
+        marks = marks[_ALNUM[data[marks - 1]]]
+        marks = marks[~np.isin(marks, part.offsets)]
+        return np.union1d(part.word_starts(), marks)
+
+    def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of new words, one after another, and how many each has."""
+        ids, counts = [], np.zeros(len(words), np.int64)
+        plain = np.array([w.isalpha() for w in words], bool)
+        groups = [g for g in np.array_split(np.flatnonzero(plain), max(1, plain.sum() // 500)) if len(g)]
+        joined = self._tokenizer.encode_batch_fast([" ".join([words[i] for i in g]) for g in groups],
+                                                   add_special_tokens=False)
+        single, at = list(np.flatnonzero(~plain)), []
+        for group, encoded in zip(groups, joined):
+            # Words of letters only each end with the only word-ending token they have.
+            own = np.array(encoded.ids, np.uint32)
+            ends = np.flatnonzero(self._ends_word[own]) + 1
+            if len(ends) == len(group) and ends[-1] == len(own):
+                ids.append(own)
+                counts[group] = np.diff(ends, prepend=0)
+                at.append(group)
+            else:
+                single += list(group)
+        encoded = self._tokenizer.encode_batch_fast([words[i] for i in single], add_special_tokens=False)
+        ids += [np.array(e.ids, np.uint32) for e in encoded]
+        counts[single] = [len(e.ids) for e in encoded]
+        order = np.concatenate([*at, np.array(single, np.int64)])
+        begin = np.zeros(len(words), np.int64)
+        begin[order] = np.cumsum(counts[order]) - counts[order]
+        return np.concatenate(ids) if ids else np.zeros(0, np.uint32), np.stack([begin, counts])
+
+    def _keep_most_used(self) -> None:
+        keep = np.sort(np.argsort(-self._used, kind="stable")[:_CACHED_WORDS // 2])
+        self._ids = self._ids[_spans(self._begin[keep], self._count[keep])]
+        self._words, self._count, self._used = self._words[keep], self._count[keep], self._used[keep] // 2
+        self._begin = np.cumsum(self._count) - self._count
+
+    def encode(self, part: textbatch.TextSlice) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a slice, and where each text's ids begin and end."""
+        starts = self._starts(part)
+        words, first, inverse = np.unique(part.hashes(starts), return_index=True, return_inverse=True)
+        if len(self._words) > _CACHED_WORDS:
+            self._keep_most_used()
+        at = np.searchsorted(self._words, words)
+        new = np.ones(len(words), bool)
+        inside = at < len(self._words)
+        new[inside] = self._words[at[inside]] != words[inside]
+        if new.any():
+            ends = np.append(starts, len(part.data))[first[new] + 1]
+            data = part.data.tobytes()
+            ids, (begin, count) = self._ids_of(
+                [data[a:b].strip(_WHITE).decode("utf-8") for a, b in zip(starts[first[new]].tolist(), ends.tolist())])
+            where = at[new]
+            self._words = np.insert(self._words, where, words[new])
+            self._begin = np.insert(self._begin, where, begin + len(self._ids))
+            self._count = np.insert(self._count, where, count)
+            self._used = np.insert(self._used, where, 0)
+            self._ids = np.concatenate([self._ids, ids])
+            at = np.searchsorted(self._words, words)
+        self._used[at] += 1
+        at = at[inverse]
+        ids = self._ids[_spans(self._begin[at], self._count[at])]
+        total = np.concatenate([[0], np.cumsum(self._count[at])])
+        return ids, total[np.searchsorted(starts, part.offsets)]
+
+
+def _spans(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """All positions of the spans that begin at ``begin`` and hold ``count`` places."""
+    before = np.cumsum(count) - count
+    return np.repeat(begin - before, count) + np.arange(count.sum())
 
 
 _encoders: dict[str, _WordEncoder] = {}
@@ -97,16 +148,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end
             _encoders[tokenizer_path] = _WordEncoder(tokenizer_path)
         encoder = _encoders[tokenizer_path]
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
+            doc_ids = batch.column("doc_id").to_pylist()
+            for part in textbatch.slices(batch.column("text")):
                 rows = []
-                texts = [t or b"" for t in some.column("text").cast(pa.binary()).to_pylist()]
-                for doc_id, ids in zip(some.column("doc_id").to_pylist(), encoder.encode(texts)):
-                    ids += end
+                all_ids, bounds = encoder.encode(part)
+                all_ids, bounds = all_ids.astype("<u4").tobytes(), (4 * bounds).tolist()
+                for row in range(part.rows):
+                    ids = all_ids[bounds[row]:bounds[row + 1]] + end
                     total = len(ids) // 4
                     for start in range(0, total, window):
                         piece = ids[4 * start:4 * (start + window)]
-                        rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total))
+                        rows.append((doc_ids[part.first + row], start, len(piece) // 4, zlib.crc32(piece), total))
                 columns = zip(*rows)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                                  ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])

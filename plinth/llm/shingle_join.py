@@ -7,11 +7,12 @@ set holds and the other lacks. The domain of shingles is partitioned by hash int
 two sets that differ in k shingles agree in at least one part, so what a set holds in one part is a
 signature that linked sets share.
 
-A part that holds next to nothing says little. The domain has some parts to spare, so a set leaves
-out its nearly empty parts unless it has more of them than are spare; no link is lost by that.
+A part that holds next to nothing says little, so the domain has parts to spare and every set leaves
+out as many: those that hold least. Linked sets agree in more parts than are spare, and the fullest
+of these is left out by neither, so no link is lost.
 
-Sets that share signatures are gathered into clusters, and all sets of a cluster are compared
-exactly, in blocks of bounded size. Equal sets are compared once, whatever their number.
+Sets that share signatures of a band are gathered into clusters, and all sets of a cluster are
+compared exactly, in blocks of bounded size. Equal sets are compared once, whatever their number.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from plinth.session import checkpoint_base
 
 #: Sets of a cluster that are held together; larger clusters are compared block by block.
 BLOCK = 1000
-#: Parts with at most so many shingles are left out where that is safe.
-_FEW = 1
+#: Spare parts for each shingle by which linked sets may differ.
+SPARE = 1.0
 _NO_ID = 2**63 - 1
 
 
@@ -46,7 +47,7 @@ class Bands:
             low = highs[-1] + 1
         self.high = np.array(highs, np.int64)
         self.differing = 2 * self.high * (100 - percent) // (100 + percent)
-        self.spare = self.differing // 6
+        self.spare = (self.differing * SPARE).astype(np.int64)
         self.parts = self.differing + 1 + self.spare
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
@@ -74,12 +75,12 @@ def set_keys(runs: np.ndarray, text: np.ndarray, rows: int) -> tuple[np.ndarray,
     return textbatch.mix(keys).view(np.int64), sizes
 
 
-def signatures(runs: np.ndarray, text: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """PartEnum signatures of sets, and the text of each: those of a set's band and of the next."""
+def signatures(runs: np.ndarray, text: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """PartEnum signatures of sets for their own band and for the next, with the text and band of each."""
     if not len(runs):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
     bands = Bands(percent, int(sizes.max()))
-    found, of = [], []
+    found, of, bands_of = [], [], []
     for step in (0, 1):
         band = bands.of(sizes) + step
         parts = np.where(sizes > 0, bands.parts[band], 0)
@@ -95,12 +96,15 @@ def signatures(runs: np.ndarray, text: np.ndarray, sizes: np.ndarray, percent: i
             content = textbatch.mix(content + np.bincount(place, half, begin[-1]).astype(np.uint64))
         owner = np.repeat(np.arange(len(sizes)), parts)
         number = (np.arange(begin[-1]) - begin[owner]).astype(np.uint64)
-        few = held <= _FEW
-        safe = np.bincount(owner[few], minlength=len(sizes)) <= bands.spare[band]
-        keep = ~(few & safe[owner])
+        # Leave out as many parts as are spare: those that hold least, equal ones by number.
+        ranked = np.sort((owner << 40) | (np.minimum(held, 2**16 - 1) << 24) | (number.astype(np.int64) % 2**24))
+        keep = np.zeros(len(owner), bool)
+        kept = ranked[np.arange(len(owner)) - begin[owner] >= bands.spare[band][owner]]
+        keep[begin[kept >> 40] + (kept & (2**24 - 1))] = True
         found.append(textbatch.mix(content + textbatch.mix(seed[owner] + number + np.uint64(1)))[keep])
         of.append(owner[keep])
-    return np.concatenate(found).view(np.int64), np.concatenate(of)
+        bands_of.append(band[owner[keep]].astype(np.int32))
+    return np.concatenate(found).view(np.int64), np.concatenate(of), np.concatenate(bands_of)
 
 
 def _set_table(docs: DataFrame, size: int) -> DataFrame:
@@ -116,7 +120,7 @@ def _set_table(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _signature_table(docs: DataFrame, size: int, percent: int, heavy: dict[int, int]) -> DataFrame:
-    """A row ``signature``, ``key`` for each signature; very common sets give theirs once."""
+    """``signature``, ``key`` and ``band`` of all signatures; very common sets give theirs once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.array(sorted(heavy), np.int64)
         for batch in batches:
@@ -129,15 +133,18 @@ def _signature_table(docs: DataFrame, size: int, percent: int, heavy: dict[int,
                 use[first] = True
                 for i in np.flatnonzero(np.isin(keys, common) & (sizes > 0)):
                     use[i] = heavy[int(keys[i])] == ids[part.first + i]
-                found, of = signatures(runs[use[text]], text[use[text]], np.where(use, sizes, 0), percent)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(keys[of])], ["signature", "key"])
-    return docs.select("doc_id", "text").mapInArrow(run, "signature long, key long")
+                found, of, band = signatures(runs[use[text]], text[use[text]], np.where(use, sizes, 0), percent)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(keys[of]), pa.array(band)],
+                                                 ["signature", "key", "band"])
+    return docs.select("doc_id", "text").mapInArrow(run, "signature long, key long, band int")
 
 
-def compare_sets(texts: pa.Array, keys: np.ndarray, cluster: np.ndarray, side: np.ndarray, copies: np.ndarray,
-                 size: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def compare_sets(texts: pa.Array, keys: np.ndarray, cluster: np.ndarray, band: np.ndarray, side: np.ndarray,
+                 copies: np.ndarray, size: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Compare the sets of texts of the same cluster, and on other sides unless the side is -1.
 
+    The larger set of a pair lies in the cluster's band, so each pair is compared in one band.
+
     Returns for each text the first text of its component and the number of rows it links to.
     Texts whose set doesn't have the expected key are passed over, as are repeated ones.
     """
@@ -154,6 +161,7 @@ def compare_sets(texts: pa.Array, keys: np.ndarray, cluster: np.ndarray, side: n
     begin = np.cumsum(sizes) - sizes
     root, links = np.arange(len(texts)), np.zeros(len(texts), np.int64)
     mark = np.zeros(codes.max() + 1, np.int32)
+    high = Bands(percent, int(sizes.max())).high
     order = np.lexsort((sizes, cluster))
     own = cluster[order]
     for group in np.split(order, np.flatnonzero(own[1:] != own[:-1]) + 1):
@@ -163,8 +171,9 @@ def compare_sets(texts: pa.Array, keys: np.ndarray, cluster: np.ndarray, side: n
         held = np.concatenate([codes[begin[i]:begin[i] + sizes[i]] for i in group])
         at = np.cumsum(n) - n
         last = np.searchsorted(n, n * 100 // percent, side="right")
+        in_band = np.searchsorted(n, high[band[group[0]] - 1], side="right") if band[group[0]] else 0
         for i in range(len(group) - 1):
-            j = slice(i + 1, last[i])
+            j = slice(max(i + 1, in_band), last[i])
             if j.start >= j.stop:
                 continue
             mark[held[at[i]:at[i] + n[i]]] = 1
@@ -202,9 +211,10 @@ def similar_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> Data
               .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).checkpoint())
     heavy = {r.key: r.first_id for r in groups.where(F.col("n") * 1000 > total).collect()}
 
-    shared = _signature_table(docs, size, percent, heavy).selectExpr(
-        "key AS b", "min(key) OVER (PARTITION BY signature ORDER BY key) AS a").where("a <> b")
-    compared = _compare(docs, _members(connected_components(shared), groups), size, percent).checkpoint()
+    shared = (_signature_table(docs, size, percent, heavy)
+              .withColumn("least", F.expr("min(key) OVER (PARTITION BY signature ORDER BY key)"))
+              .where("key <> least").select("key", "least", "band").distinct().checkpoint())
+    compared = _compare(docs, _members(shared, groups), size, percent).checkpoint()
     linked = compared.where("links > 0")
     parts = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
@@ -221,11 +231,19 @@ def similar_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> Data
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
-def _members(clusters: DataFrame, groups: DataFrame) -> DataFrame:
-    """The first document, copies, cluster and number of blocks of its cluster of each set."""
+def _members(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """The sets of each cluster, with the first document and number of copies of each set.
+
+    A set may be in a cluster of its own band and in one of the next. Clusters of more than
+    ``BLOCK`` sets have several blocks.
+    """
+    clusters = connected_components(shared.select(F.xxhash64("least", "band").alias("a"),
+                                                  F.xxhash64("key", "band").alias("b")))
     counts = clusters.groupBy("component").agg(F.count("*").alias("n"))
-    return (join_uneven(clusters, counts, "component", clusters.count())
-            .select(F.col("node").alias("key"), "component", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    sized = join_uneven(clusters, counts, "component", clusters.count()).select(
+        "node", "component", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    sets = shared.select("key", "band").unionByName(shared.select(F.col("least").alias("key"), "band")).distinct()
+    return (sets.withColumn("node", F.xxhash64("key", "band")).join(sized, "node").drop("node")
             .join(groups, "key").checkpoint())
 
 
@@ -247,9 +265,9 @@ def _compare(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Da
         cluster = group.groupby(["component", "i", "j"]).ngroup().to_numpy()
         side = np.where(group["i"] == group["j"], -1, group["block"])
         keys = group["key"].to_numpy()
-        root, links = compare_sets(pa.array(group["text"], pa.large_string()), keys, cluster, side,
-                                   group["n"].to_numpy(), size, percent)
+        root, links = compare_sets(pa.array(group["text"], pa.large_string()), keys, cluster, group["band"].to_numpy(),
+                                   side, group["n"].to_numpy(), size, percent)
         return pd.DataFrame({"node": keys, "root": keys[root], "links": links})
 
-    return (spread.select("bin", "key", "text", "component", "block", "n", "pair.i", "pair.j")
+    return (spread.select("bin", "key", "text", "component", "band", "block", "n", "pair.i", "pair.j")
             .groupBy("bin").applyInPandas(run, "node long, root long, links long"))
