@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm import language_id, packing, shingle_join
+from plinth.llm import language_id, packing, quality, shingle_join, toxicity
 from plinth.sources.tables import read_table
 
 
@@ -34,3 +34,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts that share nine tenths of their three-word shingles."""
     return shingle_join.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, and whether it is good enough to keep, learned without labels."""
+    docs = read_table(spark, data_dir, "documents")
+    return quality.score(docs.select("doc_id", "text"), quality.train_scorer(docs)).drop("text")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity by a network trained on four fifths of the labelled documents."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(fold(5) != 0)
+    return toxicity.score(docs, toxicity.train_network(docs, labels)).select(
+        "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

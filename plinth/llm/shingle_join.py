@@ -271,3 +271,15 @@ def _compare(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Da
 
     return (spread.select("bin", "key", "text", "component", "band", "block", "n", "pair.i", "pair.j")
             .groupBy("bin").applyInPandas(run, "node long, root long, links long"))
+
+
+def keep_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The document with the least ``doc_id`` of each group of similar ``docs``, with all its columns.
+
+    Of rows that repeat this id one stays. Documents without words, or without an id, have no
+    group and all stay, but for repeated ids.
+    """
+    found = similar_documents(docs.select("doc_id", "text"), size, percent)
+    others = found.where("doc_id <> component_id").select("doc_id").distinct()
+    return (docs.where("doc_id IS NOT NULL").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+            .unionByName(docs.where("doc_id IS NULL")).select(docs.columns))
