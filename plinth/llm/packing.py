@@ -24,7 +24,6 @@ WINDOW = 2048
 END_ID = 1
 #: Pieces that are packed together. Larger groups save no measurable padding.
 PIECES_PER_GROUP = 20_000
-_CACHED_WORDS = 1_500_000
 _WHITE = b" \t\n\v\f\r"
 _SPACE, _STOP, _ALNUM = (np.isin(np.arange(256), np.frombuffer(chars, np.uint8)) for chars in (
     _WHITE, b".,", b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
@@ -35,8 +34,7 @@ class _WordEncoder:
 
     The tokenizer lower-cases, drops white space and never joins tokens across it, so a text's
     ids are those of its words in order. A last comma or full stop after a letter or digit is a
-    token of its own and counts as a word here. Words are known by 64-bit hashes; the ids of
-    known words lie in one array, and the most used ones stay when it is full.
+    token of its own and counts as a word here.
     """
 
     def __init__(self, tokenizer_path: str) -> None:
@@ -46,11 +44,7 @@ class _WordEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._words = np.zeros(0, np.uint64)
-        self._begin = np.zeros(0, np.int64)
-        self._count = np.zeros(0, np.int64)
-        self._used = np.zeros(0, np.int64)
-        self._ids = np.zeros(0, np.uint32)
+        self._known = textbatch.WordIds(self._ids_of)
 
     @staticmethod
     def _starts(part: textbatch.TextSlice) -> np.ndarray:
@@ -64,7 +58,7 @@ class _WordEncoder:
         marks = marks[~np.isin(marks, part.offsets)]
         return np.union1d(part.word_starts(), marks)
 
-    def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of new words, one after another, and how many each has."""
         ids, counts = [], np.zeros(len(words), np.int64)
         plain = np.array([w.isalpha() for w in words], bool)
@@ -88,47 +82,19 @@ class _WordEncoder:
         order = np.concatenate([*at, np.array(single, np.int64)])
         begin = np.zeros(len(words), np.int64)
         begin[order] = np.cumsum(counts[order]) - counts[order]
-        return np.concatenate(ids) if ids else np.zeros(0, np.uint32), np.stack([begin, counts])
-
-    def _keep_most_used(self) -> None:
-        keep = np.sort(np.argsort(-self._used, kind="stable")[:_CACHED_WORDS // 2])
-        self._ids = self._ids[_spans(self._begin[keep], self._count[keep])]
-        self._words, self._count, self._used = self._words[keep], self._count[keep], self._used[keep] // 2
-        self._begin = np.cumsum(self._count) - self._count
+        return np.concatenate(ids) if ids else np.zeros(0, np.uint32), begin, counts
 
     def encode(self, part: textbatch.TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a slice, and where each text's ids begin and end."""
         starts = self._starts(part)
-        words, first, inverse = np.unique(part.hashes(starts), return_index=True, return_inverse=True)
-        if len(self._words) > _CACHED_WORDS:
-            self._keep_most_used()
-        at = np.searchsorted(self._words, words)
-        new = np.ones(len(words), bool)
-        inside = at < len(self._words)
-        new[inside] = self._words[at[inside]] != words[inside]
-        if new.any():
-            ends = np.append(starts, len(part.data))[first[new] + 1]
-            data = part.data.tobytes()
-            ids, (begin, count) = self._ids_of(
-                [data[a:b].strip(_WHITE).decode("utf-8") for a, b in zip(starts[first[new]].tolist(), ends.tolist())])
-            where = at[new]
-            self._words = np.insert(self._words, where, words[new])
-            self._begin = np.insert(self._begin, where, begin + len(self._ids))
-            self._count = np.insert(self._count, where, count)
-            self._used = np.insert(self._used, where, 0)
-            self._ids = np.concatenate([self._ids, ids])
-            at = np.searchsorted(self._words, words)
-        self._used[at] += 1
-        at = at[inverse]
-        ids = self._ids[_spans(self._begin[at], self._count[at])]
-        total = np.concatenate([[0], np.cumsum(self._count[at])])
-        return ids, total[np.searchsorted(starts, part.offsets)]
-
-
-def _spans(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """All positions of the spans that begin at ``begin`` and hold ``count`` places."""
-    before = np.cumsum(count) - count
-    return np.repeat(begin - before, count) + np.arange(count.sum())
+        data = part.data.tobytes()
+
+        def words(some: np.ndarray) -> tuple[list[str]]:
+            ends = np.append(starts, len(data))[some + 1]
+            return ([data[a:b].strip(_WHITE).decode("utf-8") for a, b in zip(starts[some].tolist(), ends.tolist())],)
+
+        ids, counts = self._known.find(part.hashes(starts), words)
+        return ids, np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, part.offsets)]
 
 
 _encoders: dict[str, _WordEncoder] = {}

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm import language_id, packing, quality, shingle_join, toxicity
+from plinth.llm import language_id, merge_dropout, multi_index, packing, quality, shingle_join, toxicity, warc
+from plinth.session import scratch_path
 from plinth.sources.tables import read_table
 
 
@@ -48,3 +49,22 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(fold(5) != 0)
     return toxicity.score(docs, toxicity.train_network(docs, labels)).select(
         "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, of every fiftieth one."""
+    return multi_index.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and return what their records say when read back."""
+    folder = scratch_path(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder, payloads=False).drop("url", "payload")
+
+
+def dropout_encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's piece ids under merge-dropout, and whether they decode to its text."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return merge_dropout.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), path).select(
+        "doc_id", F.size("ids").alias("n_tokens"), "ids", "restored")

@@ -8,7 +8,7 @@ size, so memory stays bounded however many rows a batch holds.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,12 +75,15 @@ class TextSlice:
         starts = self.word_starts()
         return self.hashes(starts), np.searchsorted(starts, self.offsets)
 
-    def hashes(self, starts: np.ndarray) -> np.ndarray:
-        """64-bit hashes of the words that begin at ``starts``, each up to the next start."""
+    def hashes(self, starts: np.ndarray, table: np.ndarray = _TABLE) -> np.ndarray:
+        """64-bit hashes of the words that begin at ``starts``, each up to the next start.
+
+        ``table`` has a value for each byte; those of value 0 don't count.
+        """
         if not len(starts):
             return np.zeros(0, np.uint64)
         up, down = _power(len(self.data))
-        sums = np.add.reduceat(_TABLE[self.data] * up[:len(self.data)], starts)
+        sums = np.add.reduceat(table[self.data] * up[:len(self.data)], starts)
         return mix(sums * down[starts])
 
     def word_starts(self) -> np.ndarray:
@@ -128,3 +131,51 @@ def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
         used = np.flatnonzero(length > k) if (length <= k).any() else slice(None)
         total[used] = mix(total[used] * np.uint64(_BASE) + words[first[used] + k])
     return total, out
+
+
+def spans(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """All positions of the spans that begin at ``begin`` and hold ``count`` places."""
+    before = np.cumsum(count) - count
+    return np.repeat(begin - before, count) + np.arange(count.sum())
+
+
+class WordIds:
+    """Remembers the token ids of words by 64-bit keys, the most used ones when it is full.
+
+    ``learn`` gives the ids of new words, one after another, and where each word's begin and how
+    many it has.
+    """
+
+    def __init__(self, learn: Callable[..., tuple[np.ndarray, np.ndarray, np.ndarray]], most: int = 1_500_000) -> None:
+        self._learn, self._most = learn, most
+        self._keys = np.zeros(0, np.uint64)
+        self._begin, self._count, self._used = (np.zeros(0, np.int64) for _ in range(3))
+        self._ids = np.zeros(0, np.uint32)
+
+    def _forget(self) -> None:
+        keep = np.sort(np.argsort(-self._used, kind="stable")[:self._most // 2])
+        self._ids = self._ids[spans(self._begin[keep], self._count[keep])]
+        self._keys, self._count, self._used = self._keys[keep], self._count[keep], self._used[keep] // 2
+        self._begin = np.cumsum(self._count) - self._count
+
+    def find(self, keys: np.ndarray, words: Callable[[np.ndarray], tuple]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and how many each has; ``words`` gives what to learn some of them from."""
+        distinct, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+        if len(self._keys) > self._most:
+            self._forget()
+        at = np.searchsorted(self._keys, distinct)
+        new = np.ones(len(distinct), bool)
+        inside = at < len(self._keys)
+        new[inside] = self._keys[at[inside]] != distinct[inside]
+        if new.any():
+            ids, begin, count = self._learn(*words(first[new]))
+            where = at[new]
+            self._keys = np.insert(self._keys, where, distinct[new])
+            self._begin = np.insert(self._begin, where, begin + len(self._ids))
+            self._count = np.insert(self._count, where, count)
+            self._used = np.insert(self._used, where, 0)
+            self._ids = np.concatenate([self._ids, ids])
+            at = np.searchsorted(self._keys, distinct)
+        self._used[at] += 1
+        at = at[inverse]
+        return self._ids[spans(self._begin[at], self._count[at])], self._count[at]
