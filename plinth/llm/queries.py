@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm import language_id, merge_dropout, multi_index, packing, quality, shingle_join, toxicity, warc
+from plinth.llm import hidden_markov, language_id, merge_dropout, multi_index, packing, quality, shingle_join, toxicity, warc
 from plinth.session import scratch_path
 from plinth.sources.tables import read_table
 
@@ -68,3 +68,9 @@ def dropout_encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir:
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return merge_dropout.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), path).select(
         "doc_id", F.size("ids").alias("n_tokens"), "ids", "restored")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by a model trained on nine tenths of the documents."""
+    scored = hidden_markov.score(read_table(spark, data_dir, "documents"), fold(10) != 0)
+    return scored.select("doc_id", (fold(10) == 0).alias("held_out"), *scored.columns[1:])
