@@ -145,10 +145,14 @@ def train_scorer(docs: DataFrame) -> np.ndarray:
         return np.zeros(FEATURES + 1, np.float32)
     codes = np.array([r.pattern for r in rows])
     junk = reconcile(codes[:, None] // 3**np.arange(LABELLERS) % 3, np.array([r.n for r in rows]))
-    sample = (docs.select("text").where(F.length(F.trim("text")) > 0).orderBy(F.xxhash64("text")).limit(SAMPLE)
-              .mapInArrow(features, "pattern long, features binary").collect())
+    texts = docs.select("text", F.xxhash64("text").alias("hash")).where(F.length(F.trim("text")) > 0)
+    least = texts.select("hash").distinct().orderBy("hash").limit(SAMPLE).agg(F.max("hash").alias("hash")).first().hash
+    sample = (texts.where(F.col("hash") <= least).groupBy("hash").agg(F.first("text").alias("text")).select("text")
+              .mapInArrow(features, "pattern long, features binary").collect()) if least is not None else []
     known = dict(zip(codes.tolist(), junk))
-    sample = [r for r in sample if r.pattern in known]
+    sample = sorted((r for r in sample if r.pattern in known), key=lambda r: r.features)
+    if not sample:
+        return np.zeros(FEATURES + 1, np.float32)
     return _fit(np.stack([np.frombuffer(r.features, np.float32) for r in sample]),
                 np.array([known[r.pattern] for r in sample], np.float32))
 
