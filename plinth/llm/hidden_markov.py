@@ -153,7 +153,11 @@ def score(docs: DataFrame, learns: Column, states: int = STATES) -> DataFrame:
     counts = _word_counts(texts).checkpoint()
     size = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
     ends = texts.count()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    # Words as frequent as the last ones that fit, by classes of like counts.
+    level = F.floor(F.log2("n") * 16)
+    levels = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    fitting = np.cumsum([r["count"] for r in levels]) <= FREQUENT
+    top = counts.where(level >= levels[fitting.sum() - 1].level if fitting.any() else F.lit(False)).toPandas()
     tokens, distinct = size.n + ends, size.words + (ends > 0)
     rare, rare_words = size.n - int(top["n"].sum()), size.words - len(top)
     model = Model(top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(), rare, ends, states)
