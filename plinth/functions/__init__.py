@@ -5,5 +5,5 @@ from plinth.functions.bands import (
 )
 from plinth.functions.scalars import (
     composite_label, contains_word, increase_price, map_labels, nan_to_null, price_per_review,
-    round_half_even, round_half_up, truncate_to_long,
+    round_half_even, truncate_to_long,
 )

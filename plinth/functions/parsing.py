@@ -1,7 +1,7 @@
 """Strict parsing of text fields into typed values.
 
-A landed field is trimmed of surrounding spaces and must then have exactly the expected form;
-anything else parses to NULL and is reported as a bad value by :func:`is_bad`.
+A number is trimmed of surrounding spaces and must then have exactly the expected form, as must a
+date as it stands; anything else parses to NULL.
 """
 
 from __future__ import annotations
@@ -10,10 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-NAN_TEXT = "NaN"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_integer(text: Column, data_type: T.DataType = T.IntegerType()) -> Column:
@@ -30,19 +29,6 @@ def parse_double(text: Column) -> Column:
 
 def parse_date(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
     """A real calendar date written as ``fmt``; anything else (2019-02-30, 07/14/2019) is NULL."""
-    trimmed = F.trim(text)
     if fmt == "yyyy-MM-dd":
-        return F.when(trimmed.rlike(DATE_PATTERN), F.try_to_date(trimmed, fmt))
-    return F.try_to_date(trimmed, fmt)
-
-
-def is_nan_text(text: Column) -> Column:
-    return F.trim(text) == F.lit(NAN_TEXT)
-
-
-def is_bad(text: Column, parsed: Column, nan_allowed: bool = False) -> Column:
-    """True where a present field failed to parse (NaN counts as a valid NULL if allowed)."""
-    bad = text.isNotNull() & parsed.isNull()
-    if nan_allowed:
-        bad = bad & ~is_nan_text(text)
-    return bad
+        return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, fmt))
+    return F.try_to_date(text, fmt)

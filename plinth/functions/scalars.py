@@ -40,14 +40,6 @@ def round_half_even(value: Column, digits: int = 2) -> Column:
     return F.rint(value * F.lit(scale)) / F.lit(scale)
 
 
-def round_half_up(value: Column, digits: int = 2, precision: int = 10) -> Column:
-    """Round a decimal half away from zero to ``digits`` places, as ``decimal(precision, digits)``.
-
-    Under ANSI mode a value that does not fit the type raises instead of becoming NULL.
-    """
-    return F.round(value, digits).cast(T.DecimalType(precision, digits))
-
-
 def price_per_review(price: Column, reviews_per_month: Column) -> Column:
     """price / reviews_per_month where the rate is positive, else 0.0."""
     return F.when(reviews_per_month > 0, price / reviews_per_month).otherwise(F.lit(0.0))

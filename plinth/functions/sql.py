@@ -13,9 +13,13 @@ from pyspark.sql import SparkSession
 
 from plinth.sources.tables import read_table
 
-AVG_PRICE_BY_GENRE = """
+# Mean of a decimal(10,2) price to two decimals, halves away from zero, in whole cents.
+MEAN_PRICE = """CAST(sign(sum(price)) * ((2 * abs(CAST(sum(price) * 100 AS DECIMAL(38,0))) + count(price))
+  div nullif(2 * count(price), 0)) / 100 AS DECIMAL(10,2))"""
+
+AVG_PRICE_BY_GENRE = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION avg_price_by_genre(p_genre_id BIGINT) RETURNS DECIMAL(10,2)
-RETURN (SELECT CAST(round(avg(price), 2) AS DECIMAL(10,2)) FROM books WHERE genre_id = p_genre_id)
+RETURN (SELECT {MEAN_PRICE} FROM books WHERE genre_id = p_genre_id)
 """
 
 TOP_N_BOOKS_BY_GENRE = """

@@ -109,6 +109,8 @@ def demand_repricing(books: DataFrame, sales: DataFrame, threshold: int = 5,
     dtype = T.DataType.fromDDL(price_type)
     if not isinstance(dtype, T.DecimalType):
         raise TypeError("price_type must be a decimal type, such as decimal(10,2)")
+    if float(factor) <= 1:
+        raise ValueError(f"demand raises prices, so the factor must be above 1, not {factor}")
     per_statement = (sales.join(books.select("book_id"), "book_id", "left_semi")
                      .groupBy("book_id", statement)
                      .agg(F.sum("quantity").alias("__q"), F.count(F.lit(1)).alias("__rows")))

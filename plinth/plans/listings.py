@@ -222,7 +222,8 @@ def listing_page(spark: SparkSession, data_dir: str, offset: int = 0, count: int
 
 def listing_sample(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
     """Exactly n listings drawn at random without replacement (reproducible for a seed)."""
-    return topk.sample_rows(listings(spark, data_dir), n, seed)
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return topk.sample_rows(listings(spark, data_dir), n, seed, position=place)
 
 
 LISTING_TOP_PRICED_SQL = "SELECT * FROM listing_rows ORDER BY price DESC NULLS LAST, id LIMIT 10"

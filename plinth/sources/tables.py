@@ -11,20 +11,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input arrives in fewer pieces than there are cores.
-
-    A small table stored as one unsplittable file is read by a single task; for CPU-heavy
-    row-wise work (text parsing) a cheap round-robin shuffle then pays for itself. An input
-    that already has enough splits, as any large table does, is returned unchanged, so no
-    shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 # The sixteen listings columns, in file order.
 LISTING_COLUMNS = [
     "id", "name", "host_id", "host_name", "neighbourhood_group", "neighbourhood",

@@ -213,16 +213,14 @@ def test_exact_quantiles_on_a_hot_group_match_numpy(spark):
     assert math.isclose(whole["median"], float(np.median(pdf["v"].dropna())))
 
 
-def test_deep_pages_number_rows_in_parallel_and_agree_with_shallow_pages(spark, data_root):
+def test_pages_hold_the_rows_at_their_positions(spark, data_root):
     data_dir = os.path.join(data_root, "odd")
     rows = read_table(spark, data_dir, "listing_rows").select("id", "name", "price")
-    order = [F.col("id").asc()]
-    for offset, count in [(0, 5), (1, 1), (100, 7), (rows.count() - 3, 10)]:
-        shallow = topk.rows_at(rows, order, offset, count).orderBy("position").collect()
-        deep = topk.rows_at(rows, order, offset, count, small_limit=0).orderBy("position").collect()
-        assert [r["position"] for r in deep] == [r["position"] for r in shallow]
-        assert [r["id"] for r in deep] == [r["id"] for r in shallow]
-        assert [r["position"] for r in shallow] == list(range(offset, offset + len(shallow)))
+    ids = [r["id"] for r in rows.orderBy("id").collect()]
+    for offset, count in [(0, 5), (100, 7), (len(ids) - 3, 10)]:
+        page = topk.rows_at(rows, [F.col("id").asc()], offset, count).orderBy("position").collect()
+        assert [r["id"] for r in page] == ids[offset:offset + count]
+        assert [r["position"] for r in page] == list(range(offset, min(offset + count, len(ids))))
 
 
 def test_sample_gives_identical_copies_their_own_chance(spark):
@@ -231,3 +229,40 @@ def test_sample_gives_identical_copies_their_own_chance(spark):
     seeds = 300
     drawn_a = sum(topk.sample_rows(df, 1, seed).first()["v"] == "A" for seed in range(seeds))
     assert abs(drawn_a - seeds / 3) < 4 * math.sqrt(seeds * (1 / 3) * (2 / 3))
+
+
+def test_sample_does_not_depend_on_how_the_scan_is_split(spark, data_root):
+    from plinth.plans import listings
+
+    data_dir, drawn = os.path.join(data_root, "sf0.1"), []
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("128m", "100k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        drawn.append(sorted(r["id"] for r in listings.listing_sample(spark, data_dir).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    assert drawn[0] == drawn[1]
+
+
+def test_numbers_and_dates_are_parsed_whole(spark):
+    from plinth.functions import parsing
+
+    df = spark.createDataFrame([(" 12 ", "2019-01-05"), ("12\n", " 2019-01-05 "), ("1.5", "2019-01-05\n")], "n string, d string")
+    rows = df.select(parsing.parse_integer(F.col("n")), parsing.parse_date(F.col("d")).isNotNull()).collect()
+    assert [tuple(r) for r in rows] == [(12, True), (None, False), (None, False)]
+
+
+def test_mean_price_rounds_once(spark):
+    from plinth.functions.sql import MEAN_PRICE
+
+    # Means of exactly 10.005 and of just under it, and a group without prices.
+    df = spark.sql("SELECT 1 AS g, CAST(IF(id = 0, 10.00, 10.01) AS DECIMAL(10,2)) AS price FROM range(2) UNION ALL "
+                   "SELECT 2, CAST(IF(id < 1000001, 10.00, 10.01) AS DECIMAL(10,2)) FROM range(2000001) UNION ALL SELECT 3, NULL")
+    assert {r["g"]: str(r["m"]) for r in df.groupBy("g").agg(F.expr(MEAN_PRICE).alias("m")).collect()} == {
+        1: "10.01", 2: "10.00", 3: "None"}
+
+
+@pytest.mark.parametrize("factor", ["1.00", "0.90"])
+def test_repricing_refuses_factors_that_raise_nothing(spark, factor):
+    books = spark.createDataFrame([(1, 5)], "book_id long, price int")
+    with pytest.raises(ValueError, match="above 1"):
+        updates.demand_repricing(books, books, factor=factor)
