@@ -97,7 +97,6 @@ class _WordEncoder:
         return ids, np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, part.offsets)]
 
 
-_encoders: dict[str, _WordEncoder] = {}
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -110,9 +109,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_path not in _encoders:
-            _encoders[tokenizer_path] = _WordEncoder(tokenizer_path)
-        encoder = _encoders[tokenizer_path]
+        # Of the task alone, so that idle Python workers hold no known words.
+        encoder = _WordEncoder(tokenizer_path)
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
             for part in textbatch.slices(batch.column("text")):
