@@ -99,6 +99,7 @@ def fingerprint(docs: DataFrame, columns: dict[str, str] | None = None,
     kept = [c for c in docs.columns if c not in columns]
     names = [*kept, *columns.values(), *compared]
 
+    @textbatch.returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, _BATCH_ROWS):

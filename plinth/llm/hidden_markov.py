@@ -109,6 +109,7 @@ def _with_ends(model: Model, part: textbatch.TextSlice) -> tuple[np.ndarray, np.
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
+    @textbatch.returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in textbatch.slices(batch.column("text"), _SCORE_BYTES):
@@ -123,6 +124,7 @@ def _train_round(texts: DataFrame, model: Model) -> None:
     states, symbols = len(model.first), len(model.share)
     columns = [f"s{i}" for i in range(states)]
 
+    @textbatch.returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((symbols + states + 1, states))
         for batch in batches:
@@ -175,6 +177,7 @@ def score(docs: DataFrame, learns: Column, states: int = STATES) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((model, known))
     unit = np.log10(tokens + 0.1 * (distinct + 1))
 
+    @textbatch.returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text, and one for each rare word of it, which has no ``n_tokens``."""
         model, known = shared.value

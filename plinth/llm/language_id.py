@@ -162,6 +162,7 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
     """
     keep = keep or ["doc_id"]
 
+    @textbatch.returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = _Matcher(profiles, size) if profiles else None
         for batch in batches:

@@ -124,6 +124,7 @@ def encode(docs: DataFrame, model_path: str, key: int = 0, dropout: float = 0.1)
     kept = [f for f in docs.schema if f.name not in ("text", "ids", "restored")]
     names = [*(f.name for f in kept), "ids", "restored"]
 
+    @textbatch.returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = (model_path, key, dropout)
         if name not in _segmenters:
@@ -152,6 +153,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """Replace ``ids`` of ``encoded`` by the ``text`` they stand for; null ids give a null text."""
     kept = [f for f in encoded.schema if f.name not in ("text", "ids")]
 
+    @textbatch.returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw = Segmenter(model_path, 0, 0).raw
         for batch in batches:

@@ -108,6 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end
     """
     end = np.array([end_id], "<u4").tobytes()
 
+    @textbatch.returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Of the task alone, so that idle Python workers hold no known words.
         encoder = _WordEncoder(tokenizer_path)

@@ -121,6 +121,7 @@ def train_scorer(docs: DataFrame) -> np.ndarray:
     The votes on all texts are counted. Only the counts of patterns, at most 3 to the power of
     ``LABELLERS``, and the features of ``SAMPLE`` texts reach the driver.
     """
+    @textbatch.returns_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(3**LABELLERS, np.int64)
         for batch in batches:
@@ -131,6 +132,7 @@ def train_scorer(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pattern", "n"])
 
+    @textbatch.returns_memory
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in textbatch.slices(batch.column("text")):
@@ -162,6 +164,7 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
     A text that is null or has no words has quality 0.
     """
+    @textbatch.returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros(0)]

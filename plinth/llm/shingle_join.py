@@ -109,6 +109,7 @@ def signatures(runs: np.ndarray, text: np.ndarray, sizes: np.ndarray, percent: i
 
 def _set_table(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, the key of its set (null if empty) and the set's size."""
+    @textbatch.returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in textbatch.slices(batch.column("text")):
@@ -121,6 +122,7 @@ def _set_table(docs: DataFrame, size: int) -> DataFrame:
 
 def _signature_table(docs: DataFrame, size: int, percent: int, heavy: dict[int, int]) -> DataFrame:
     """``signature``, ``key`` and ``band`` of all signatures; very common sets give theirs once."""
+    @textbatch.returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = np.array(sorted(heavy), np.int64)
         for batch in batches:

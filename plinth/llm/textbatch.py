@@ -8,13 +8,15 @@ size, so memory stays bounded however many rows a batch holds.
 
 from __future__ import annotations
 
+import ctypes
+import functools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 SLICE_ROWS = 2**16
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -133,6 +135,23 @@ def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
     return total, out
 
 
+def returns_memory(run: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Let a generator over a task's batches give freed memory back to the system when it ends.
+
+    Python workers stay for later tasks and would keep it from the executor meanwhile.
+    """
+    @functools.wraps(run)
+    def wrapped(batches: Iterator) -> Iterator:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+    return wrapped
+
+
 def spans(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
     """All positions of the spans that begin at ``begin`` and hold ``count`` places."""
     before = np.cumsum(count) - count
