@@ -11,6 +11,7 @@ first array.
 from __future__ import annotations
 
 import io
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from plinth.sources import files
+
 TEXT_SEPARATORS = {"csv": ",", "txt": " "}
 BINARY_FORMATS = ("npy", "npz")
 
@@ -104,11 +107,7 @@ def export_binary(rows: DataFrame, path: str | None, fmt: str = "npy",
     """
     if fmt not in BINARY_FORMATS:
         raise ValueError(f"unknown binary format {fmt!r}; use 'npy' or 'npz'")
-    base = _require_path(path)
-    if base.startswith("file:") and not base.startswith("file://"):
-        base = "file://" + base[len("file:"):]
-    elif "://" not in base:
-        base = "file://" + base
+    base = files.qualified(rows.sparkSession, _require_path(path))
     block = (F.col("i") / F.lit(block_rows)).cast(T.LongType())
     written = (rows.withColumn("__block", block)
                .groupBy("matrix_id", "__block")
@@ -136,21 +135,24 @@ def _read_arrays(batches: Iterator) -> Iterator:
             if data.ndim != 2:
                 raise ValueError(f"{path}: only one- and two-dimensional arrays are supported")
             rows, cols = data.shape
+            block = re.search(r"/rows-(\d{12})\.np[yz]$", path)
+            first = int(block[1]) if block else 0
             offsets = pa.array(np.arange(rows + 1, dtype=np.int32) * cols)
             # Built from the raw buffer, so NaN stays NaN rather than becoming NULL.
             vals = pa.ListArray.from_arrays(offsets, pa.array(data.reshape(-1)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([path] * rows, pa.string()), pa.array(np.arange(rows, dtype=np.int64)),
+                [pa.array([path] * rows, pa.string()), pa.array(first + np.arange(rows, dtype=np.int64)),
                  vals], names=["file", "i", "vals"])
 
 
 def import_binary(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder (searched recursively) of ``.npy`` / ``.npz`` files as matrix rows.
 
-    One matrix per file: ``(file, i, vals)``. A 1-D array is a column vector. Files are read
+    One matrix per file: ``(file, i, vals)``. A 1-D array is a column vector. Rows
+    count from 0, or from the first row that an exported block has in its file's name. Files are read
     in parallel, one whole file per row of the binary source, so each file must fit in an
     executor's memory.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    arrays = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.np[yz]").load(path).select("path", "content"))
-    return files.mapInArrow(_read_arrays, MATRIX_ROW_SCHEMA)
+    return arrays.mapInArrow(_read_arrays, MATRIX_ROW_SCHEMA)

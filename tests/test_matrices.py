@@ -179,3 +179,10 @@ def test_new_matrices_and_caller_aggregates(spark):
         got = sorted((r["idx"], r["value"]) for r in
                      X.reduce_axis(df, lambda v: F.max(v) - F.min(v), axis).collect())
         assert [v for _, v in got] == expected
+
+
+def test_blocks_of_an_exported_matrix_keep_their_row_numbers(spark, tmp_path):
+    rows = spark.createDataFrame([(1, i, [float(i)]) for i in range(6)], "matrix_id long, i long, vals array<double>")
+    matrix_files.export_binary(rows, str(tmp_path / "blocks"), block_rows=3).collect()
+    back = matrix_files.import_binary(spark, str(tmp_path / "blocks")).collect()
+    assert sorted((r["i"], list(r["vals"])) for r in back) == [(i, [float(i)]) for i in range(6)]
