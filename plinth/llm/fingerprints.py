@@ -6,8 +6,11 @@ by the term. With t = floor(ln(weight)/r + b), the term with the least ln(c) - r
 draw's sample. Two texts share a sample with a probability equal to the generalised Jaccard
 similarity of their weighted terms, so the share of equal samples estimates it.
 
-Terms are hashed to ``TERM_SLOTS`` slots, whose random values every worker derives from one seed.
-The least value itself identifies the sampled term and its t, so 16 bits of it are kept.
+All three values come from the term's 64-bit hash, by way of three exponential ones e, f and g:
+c = e + f, r = ln(c/e) + g and b = g/r are independent and distributed as above. The value of a term
+of weight one is then ln(e), and a heavier one's is ln(e) - r*t with t = floor((ln(weight) + g)/r).
+So terms that occur once only need their least hash. The least value itself identifies the sampled
+term and its t, so 16 bits of it are kept.
 """
 
 from __future__ import annotations
@@ -22,56 +25,52 @@ from pyspark.sql import types as T
 from plinth.llm import textbatch
 
 SAMPLES = 64
-TERM_SLOTS = 2**17
 WORDS_PER_TERM = 5
-_ROWS = 2**14
 _BATCH_ROWS = 1000
-_tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+_FACTORS = np.random.default_rng(977).integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per slot and sample: the value at weight one, r, and b."""
-    if not _tables:
-        rng = np.random.default_rng(977)
-        shape = (TERM_SLOTS, SAMPLES)
+def _exponential(hashes: np.ndarray) -> np.ndarray:
+    """Exponentially distributed values, in the order of the hashes that they are made from."""
+    return -np.log1p(-(hashes.astype(np.float64) + 0.5) * (1 - 2**-53) / 2**64)
 
-        def gamma2() -> np.ndarray:
-            u = 1 - rng.random(shape, np.float32)
-            u *= 1 - rng.random(shape, np.float32)
-            return -np.log(np.maximum(u, np.float32(1e-12)))
 
-        r = np.maximum(gamma2(), np.float32(1e-6))
-        b = rng.random(shape, np.float32)
-        _tables.append((np.log(np.maximum(gamma2(), np.float32(1e-12))) + r * b - r, r, b))
-    return _tables[0]
+def _repeated(terms: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each term that occurs more than once in its text stands first, in order, and how often it occurs."""
+    keys = terms ^ textbatch.mix(text.astype(np.uint64) + np.uint64(1))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
+    weight = np.diff(np.append(first, len(keys)))
+    at, weight = order[first[weight > 1]], weight[weight > 1]
+    order = np.argsort(at)
+    return at[order], weight[order]
 
 
 def signatures(texts: pa.Array) -> np.ndarray:
     """One row of ``SAMPLES`` 16-bit samples per text; a text without words has zeros only."""
-    at_one, r, b = _draws()
     out = []
     for part in textbatch.slices(texts):
         terms, bounds = textbatch.shingles(*part.words(), WORDS_PER_TERM)
-        text = np.repeat(np.arange(part.rows, dtype=np.uint64), np.diff(bounds))
-        keys = np.sort((text << np.uint64(32)) | (terms & np.uint64(TERM_SLOTS - 1)))
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-        weight = np.diff(np.append(first, len(keys)))
-        slot = (keys[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        text = (keys[first] >> np.uint64(32)).astype(np.int64)
-        least = np.full((part.rows, SAMPLES), np.inf, np.float32)
-        for start in range(0, len(slot), _ROWS):
-            some = slice(start, start + _ROWS)
-            values = at_one[slot[some]]
-            heavy = np.flatnonzero(weight[some] > 1)
-            if len(heavy):
-                at = slot[some][heavy]
-                log = np.log(weight[some][heavy]).astype(np.float32)[:, None]
-                values[heavy] -= r[at] * np.floor(log / r[at] + b[at])
-            own = text[some]
-            begin = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-            least[own[begin]] = np.minimum(least[own[begin]], np.minimum.reduceat(values, begin, axis=0))
-        samples = (textbatch.mix(least.view(np.uint32).astype(np.uint64)) >> np.uint64(48)).astype(np.uint16)
-        samples[np.isinf(least[:, 0])] = 0
+        text = np.repeat(np.arange(part.rows), np.diff(bounds))
+        full = np.flatnonzero(np.diff(bounds))
+        samples = np.zeros((part.rows, SAMPLES), np.uint16)
+        if len(full):
+            heavy, weight = _repeated(terms, text)
+            log = np.log(weight)
+            own = text[heavy]
+            begin = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])) if len(own) else own
+            least = np.empty(part.rows)
+            for k, factor in enumerate(_FACTORS):
+                hashes = terms * factor
+                least[full] = np.log(_exponential(np.minimum.reduceat(hashes, bounds[full])))
+                if len(heavy):
+                    e = _exponential(hashes[heavy])
+                    f, g = (_exponential(textbatch.mix(hashes[heavy] + np.uint64(i))) for i in (1, 2))
+                    r = np.log1p(f / e) + g
+                    values = np.log(e) - r * np.floor((log + g) / r)
+                    least[own[begin]] = np.minimum(least[own[begin]], np.minimum.reduceat(values, begin))
+                samples[full, k] = textbatch.mix(least[full].view(np.uint64)) >> np.uint64(48)
         out.append(samples)
     return np.concatenate(out) if out else np.zeros((0, SAMPLES), np.uint16)
 

@@ -29,6 +29,13 @@ def test_likeness_follows_generalised_jaccard():
     assert np.sqrt(np.mean(np.square(errors))) < 0.08
 
 
+def test_long_unrelated_texts_are_unlike():
+    rng = np.random.default_rng(6)
+    pair = [" ".join(f"{side}{k}" for k in rng.integers(0, 50_000, 100_000)) for side in "ab"]
+    samples = fingerprints.signatures(pa.array(pair))
+    assert fingerprints.likeness(samples[:1], samples[1:])[0] < 0.05
+
+
 def test_odd_rows(spark):
     long = "many words here " * 50_000
     rows = [(1, None, "x"), (2, "", "y"), (3, "one", None), (3, "one", "z"), (4, " ONE\n", "q"), (5, long, ""), (None, "t", "")]
