@@ -1,14 +1,16 @@
 """SentencePiece byte-pair encoding with seeded merge-dropout, and decoding.
 
 Each word starts as single characters. An agenda holds the merges of neighbours that the vocabulary
-has, best score first; each is skipped when a keyed hash of the word and the merge's place falls under
-the dropout rate. One text is therefore cut differently under different keys, always alike under the
-same one, and every segmentation decodes to the text itself. Characters without a piece become bytes.
+has, best score first; each is skipped when a hash of the key, the text, the word's place in it and the
+merge's turn falls under the dropout rate. So every occurrence of a word is cut on its own, equal texts
+are cut alike under the same key, and every segmentation decodes to the text itself. Cuts are remembered
+by the word and the turns that were skipped. Characters without a piece become bytes.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +21,9 @@ from pyspark.sql import types as T
 
 from plinth.llm import textbatch
 
-#: Segmentations of a word under one key; a document uses one of them for all its words.
-VARIANTS = 4
-_MASK = 2**64 - 1
+#: Cuts with so many skipped merges at most are remembered, of words of so many bytes at most.
+_REMEMBERED_SKIPS, _REMEMBERED_BYTES = 2, 64
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLAIN = "▁\0"
 _TABLE = np.random.default_rng(31).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -44,16 +46,39 @@ class Segmenter:
             else:
                 self.pieces[piece] = (-model.get_score(i), i)
                 self.raw.append(piece.replace("▁", " ").encode())
-        self._seeds = textbatch.mix(np.arange(VARIANTS, dtype=np.uint64) + np.uint64(key % 2**63 * VARIANTS % 2**63))
-        self._least = int(dropout * 2**32)
+        self._seed = textbatch.mix(np.array([key % 2**64], np.uint64))
+        self._least = np.uint64(int(dropout * 2**32))
         self._known = textbatch.WordIds(self._learn)
         self._length = np.array([len(r) for r in self.raw])
         self._begin = np.cumsum(self._length) - self._length
         self._bytes = np.frombuffer(b"".join(self.raw), np.uint8)
 
     def segment(self, word: str, key: int) -> list[int]:
-        """The ids of one word; a space at its start is written as U+2581."""
-        pieces = self.pieces
+        """The ids of one word's occurrence with a key; a space at its start is written as U+2581."""
+        # Each merge adds two candidates at most to those of the single characters.
+        turns = np.arange(1, 3 * len(word) + 1)
+        return self._cut(word, set(turns[self._skips(np.uint64(key), turns)].tolist()))[1:]
+
+    def _skips(self, keys: np.ndarray | np.uint64, turns: np.ndarray) -> np.ndarray:
+        """Whether the merges whose turn it is are skipped in the occurrences with these keys."""
+        return textbatch.mix(keys + turns.astype(np.uint64) * _STEP) >> np.uint64(32) < self._least
+
+    def _next_skip(self, keys: np.ndarray, turn: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        """The first turn after ``turn`` and up to ``turns`` that is skipped, or 0."""
+        found, at = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        while True:
+            turn = turn + 1
+            some = turn <= turns
+            at, keys, turn, turns = at[some], keys[some], turn[some], turns[some]
+            if not len(at):
+                return found
+            skips = self._skips(keys, turn)
+            found[at[skips]] = turn[skips]
+            at, keys, turn, turns = at[~skips], keys[~skips], turn[~skips], turns[~skips]
+
+    def _cut(self, word: str, skipped: set[int] | tuple[int, ...]) -> list[int]:
+        """How many merges had their turn, and the ids of a word, when some turns are skipped."""
+        pieces, turn = self.pieces, 0
         parts: list[str | None] = list(word)
         if "▁" in word[1:]:
             # Only the first can be a space. Others are marked, so that they have no piece.
@@ -66,8 +91,8 @@ class Segmenter:
             j = after[i]
             if parts[i] is None or j < 0 or parts[i] + parts[j] != merged:
                 continue
-            mixed = (key ^ (i * 0x9E3779B97F4A7C15 + len(merged) * 0xC2B2AE3D27D4EB4F)) & _MASK
-            if (mixed ^ mixed >> 31) * 0xBF58476D1CE4E5B9 >> 32 & 0xFFFFFFFF < self._least:
+            turn += 1
+            if turn in skipped:
                 continue
             parts[i], parts[j] = merged, None
             k = after[i] = after[j]
@@ -77,7 +102,7 @@ class Segmenter:
                     heapq.heappush(agenda, (pieces[pair][0], i, pair))
             if (h := before[i]) >= 0 and (pair := parts[h] + merged) in pieces:
                 heapq.heappush(agenda, (pieces[pair][0], h, pair))
-        ids: list[int] = []
+        ids = [turn]
         for part in parts:
             if part is not None:
                 if part in pieces:
@@ -86,39 +111,62 @@ class Segmenter:
                     ids += [self.bytes[b] for b in ("▁" if part == _PLAIN else part).encode()]
         return ids
 
-    def _learn(self, words: list[str], keys: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids = [self.segment(word, key) for word, key in zip(words, keys)]
-        count = np.array([len(i) for i in ids])
-        return np.array([i for word in ids for i in word], np.uint32), np.cumsum(count) - count, count
+    def _learn(self, words: list[str], skipped: list[tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return _joined([self._cut(word, turns) for word, turns in zip(words, skipped)])
 
-    def encode(self, part: textbatch.TextSlice, variant: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, part: textbatch.TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts that begin with a space, and where each text's begin and end."""
         # Pieces hold a space at their start only and no line break, so words end before either.
         starts = np.flatnonzero((part.data == 32) | (part.data == 10))
-        of = np.searchsorted(part.offsets, starts, side="right") - 1
-        keys = textbatch.mix(part.hashes(starts, _TABLE) ^ self._seeds[variant[of]])
+        ends = np.append(starts, len(part.data))[1:]
+        bounds = np.searchsorted(starts, part.offsets)
+        place = textbatch.spans(np.zeros(part.rows, np.int64), np.diff(bounds)).astype(np.uint64)
+        texts = textbatch.mix(part.hashes(part.offsets[:-1], _TABLE) ^ self._seed)
+        keys = textbatch.mix(np.repeat(texts, np.diff(bounds)) + place * _STEP)
         data = part.data.tobytes()
 
-        def words(some: np.ndarray) -> tuple[list[str], list[int]]:
-            ends = np.append(starts, len(data))[some + 1]
-            found = [data[a:b].decode("utf-8") for a, b in zip(starts[some].tolist(), ends.tolist())]
-            return ["▁" + w[1:] if w[0] == " " else w for w in found], keys[some].tolist()
-
-        ids, counts = self._known.find(keys, words)
-        return ids, np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, part.offsets)]
+        def words(some: np.ndarray) -> list[str]:
+            found = [data[a:b].decode("utf-8") for a, b in zip(starts[some].tolist(), ends[some].tolist())]
+            return ["▁" + w[1:] if w[0] == " " else w for w in found]
+
+        begin, count = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+        short = ends - starts <= _REMEMBERED_BYTES
+        left, known, size = np.flatnonzero(short), [], 0
+        cuts, skipped = part.hashes(starts, _TABLE)[left], np.zeros((len(left), 0), np.int64)
+        while len(left) and skipped.shape[1] <= _REMEMBERED_SKIPS:
+            ids, counts = self._known.find(cuts, lambda some: (words(left[some]), [tuple(t) for t in skipped[some].tolist()]))
+            at = np.cumsum(counts) - counts
+            begin[left], count[left] = size + at + 1, counts - 1
+            known.append(ids)
+            size += len(ids)
+            last = skipped[:, -1] if skipped.shape[1] else np.zeros(len(left), np.int64)
+            turn = self._next_skip(keys[left], last, ids[at].astype(np.int64))
+            more = turn > 0
+            left, turn = left[more], turn[more]
+            cuts, skipped = textbatch.mix(cuts[more] + turn.astype(np.uint64)), np.column_stack([skipped[more], turn])
+        left = np.concatenate([left, np.flatnonzero(~short)])
+        ids, at, counts = _joined([self.segment(w, k) for w, k in zip(words(left), keys[left].tolist())])
+        begin[left], count[left] = size + at, counts
+        return np.concatenate([*known, ids])[textbatch.spans(begin, count)], np.concatenate([[0], np.cumsum(count)])[bounds]
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that ids stand for, with the space before the first word."""
         return self._bytes[textbatch.spans(self._begin[ids], self._length[ids])]
 
 
+def _joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers of all lists, and where each list's begin and how many it has."""
+    count = np.array([len(x) for x in lists], np.int64)
+    return np.fromiter(itertools.chain.from_iterable(lists), np.uint32, count.sum()), np.cumsum(count) - count, count
+
+
 _segmenters: dict[tuple, Segmenter] = {}
 
 
 def encode(docs: DataFrame, model_path: str, key: int = 0, dropout: float = 0.1) -> DataFrame:
     """Replace ``text`` of ``docs`` by ``ids``, and by ``restored``: whether they decode to the text.
 
-    A text's variant follows from its content, so equal texts are cut alike. A null text counts as
+    What is skipped follows from the key and the text's content, so equal texts are cut alike. A null text counts as
     empty, which has the one id of the space before a text.
     """
     kept = [f for f in docs.schema if f.name not in ("text", "ids", "restored")]
@@ -132,8 +180,7 @@ def encode(docs: DataFrame, model_path: str, key: int = 0, dropout: float = 0.1)
         segmenter = _segmenters[name]
         for batch in batches:
             for part in textbatch.slices(batch.column("text")):
-                full = textbatch.mix(part.hashes(part.offsets[:-1], _TABLE))
-                ids, bounds = segmenter.encode(part, (full % np.uint64(VARIANTS)).astype(np.int64))
+                ids, bounds = segmenter.encode(part)
                 back = segmenter.decode(ids)
                 after = np.concatenate([[0], np.cumsum(segmenter._length[ids])])[bounds]
                 same = np.diff(after) == np.diff(part.offsets)

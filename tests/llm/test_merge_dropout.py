@@ -1,8 +1,9 @@
 import os
 
+import pyarrow as pa
 import pytest
 
-from plinth.llm import merge_dropout
+from plinth.llm import merge_dropout, textbatch
 
 SCHEMA = "doc_id long, text string, restored string, ids int"
 # Made-up texts, with odd white space, other scripts, and the character that stands for a space.
@@ -30,6 +31,25 @@ def test_round_trip_under_several_keys(spark, model):
     assert merge_dropout.encode(docs.limit(0), model).count() == 0
 
 
+def test_occurrences_of_a_word_are_cut_on_their_own(spark, model):
+    docs = spark.createDataFrame([(1, " ".join(["a"] * 20_000)), (2, " ".join(["international"] * 20_000))], "doc_id long, text string")
+    one, other = (r.ids for r in merge_dropout.encode(docs, model, 3, 0.1).orderBy("doc_id").collect())
+    segmenter = merge_dropout.Segmenter(model, 0, 0)
+    # One merge makes the first word, so a tenth of its occurrences stay in two pieces.
+    assert abs(one.count(segmenter.segment("▁a", 0)[0]) / 20_000 - 0.9) < 0.01
+    cuts = b"".join(b"/" + segmenter.raw[i] for i in other).split(b"/ ")
+    assert len(set(cuts)) > 50
+
+
+def test_remembered_cuts_equal_direct_ones(model, monkeypatch):
+    texts = pa.array([" These are ordinary sentences about international tokenization.\n Übergröße" * 50])
+    found = []
+    for skips in (-1, 0, 2, 9):
+        monkeypatch.setattr(merge_dropout, "_REMEMBERED_SKIPS", skips)
+        found.append(merge_dropout.Segmenter(model, 3, 0.3).encode(next(textbatch.slices(texts)))[0].tolist())
+    assert all(f == found[0] for f in found)
+
+
 def test_without_dropout_equals_the_model(model):
     from sentencepiece import SentencePieceProcessor
 
