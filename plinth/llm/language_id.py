@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plinth.llm import textbatch
@@ -21,8 +21,11 @@ from plinth.llm import textbatch
 UNDETERMINED = "und"
 #: N-grams of a language profile and of a document that are compared.
 PROFILE_SIZE = 300
+#: Labelled texts that the usual likeness of a text length is taken from at least, if there are as many.
+_ENOUGH = 200
 _BORDER = 0
 _ABSENT = 1023
+_LENGTH_CLASSES = 32
 _letters: list[np.ndarray] = []
 
 
@@ -183,3 +186,25 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
     return (docs.select(*keep, F.col("text").alias("__text"))
             .mapInArrow(run, f"{fields}, lang_pred string, lang_score double"))
+
+
+def length_class(text: Column) -> Column:
+    """The class of a text's length, from 0; each holds texts of up to twice the length of the one before."""
+    return F.floor(F.log2(F.coalesce(F.length(text), F.lit(0)) + 1)).cast("int")
+
+
+def usual_likeness(labelled: DataFrame) -> list[float]:
+    """The median ``lang_score`` of identified texts by ``length_class``, to two decimals.
+
+    ``labelled`` has the columns ``length_class`` and ``lang_score``. Classes with few texts also
+    count those of the classes around them. Only counts by class and score reach the driver.
+    """
+    counts = np.zeros((_LENGTH_CLASSES, 101), np.int64)
+    for row in labelled.groupBy("length_class", F.round(F.col("lang_score") * 100).cast("int").alias("score")).count().collect():
+        counts[row.length_class, row.score] = row["count"]
+    usual = []
+    for at in range(_LENGTH_CLASSES):
+        around = next((n for n in range(_LENGTH_CLASSES) if counts[max(at - n, 0):at + n + 1].sum() >= _ENOUGH), _LENGTH_CLASSES)
+        below = np.cumsum(counts[max(at - around, 0):at + around + 1].sum(axis=0))
+        usual.append(float(np.searchsorted(below, below[-1] / 2)) / 100)
+    return usual
