@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm import hidden_markov, language_id, merge_dropout, multi_index, packing, quality, shingle_join, toxicity, warc
+from plinth.llm import hidden_markov, language_id, merge_dropout, minhash_join, multi_index, packing, quality, shingle_join, toxicity, warc
 from plinth.session import scratch_path
 from plinth.sources.tables import read_table
 
@@ -74,3 +74,9 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability by a model trained on nine tenths of the documents."""
     scored = hidden_markov.score(read_table(spark, data_dir, "documents"), fold(10) != 0)
     return scored.select("doc_id", (fold(10) == 0).alias("held_out"), *scored.columns[1:])
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share four fifths of their four-word shingles, and whether it is kept."""
+    found = minhash_join.near_duplicates(read_table(spark, data_dir, "documents"), size=4, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
