@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm import hidden_markov, language_id, merge_dropout, minhash_join, multi_index, packing, quality, shingle_join, toxicity, warc
+from plinth.llm import hidden_markov, language_id, merge_dropout, minhash_join, multi_index, packing, quality, shingle_join, toxicity, warc, whitening
 from plinth.session import scratch_path
 from plinth.sources.tables import read_table
 
@@ -80,3 +80,12 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts that share four fifths of their four-word shingles, and whether it is kept."""
     found = minhash_join.near_duplicates(read_table(spark, data_dir, "documents"), size=4, percent=80)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's four strongest components, whitened over the distinct embeddings.
+
+    ``deviation`` is null where it doesn't fit 64 bits.
+    """
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
