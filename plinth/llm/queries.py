@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm import hidden_markov, language_id, merge_dropout, minhash_join, multi_index, packing, quality, shingle_join, toxicity, warc, whitening
+from plinth.llm import hard_negatives, hidden_markov, language_id, merge_dropout, minhash_join, multi_index, packing, quality, shingle_join, toxicity, warc, whitening
 from plinth.session import scratch_path
 from plinth.sources.tables import read_table
 
@@ -89,3 +89,10 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     found = whitening.whiten(read_table(spark, data_dir, "embeddings"))
     return found.withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def hard_negative_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding; every seventh one counts under the next label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)

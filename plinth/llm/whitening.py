@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plinth.llm.whole_vectors import unpack, usual_length, whole_vectors
 from plinth.session import checkpoint_base
 
 #: Rows whose squares are added up as 64-bit integers; the sums of these have no limit.
@@ -53,33 +54,10 @@ class Whitening:
         return ((x - self.centre) - rest) @ self.components / scale
 
 
-def whole_vectors(vectors: DataFrame, scale: int, length: int) -> DataFrame:
-    """``vec_id`` and ``x``, the entries' scaled floors in one binary value.
-
-    They have 16 bits each if all of the vector's fit, and 64 bits otherwise.
-    Left out are vectors that are null, of another length, or with an entry that is null or not finite.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = batch.column("embedding").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, length)
-            sound = np.isfinite(found).all(axis=1)
-            x = np.floor(found[sound] * scale).astype("<i8")
-            short = (np.abs(x) < 2**15).all(axis=1).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id").filter(pa.array(sound)), pa.array([(row.astype("<i2") if s else row).tobytes() for row, s in zip(x, short)], pa.binary())], ["vec_id", "x"])
-
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").where(F.size("embedding") == length)
-    return rows.where(F.forall("embedding", lambda c: c.isNotNull())).mapInArrow(run, "vec_id long, x binary")
-
-
 def _rows(column: pa.Array, length: int) -> Iterator[np.ndarray]:
     """The vectors of a column, a few thousand at a time."""
     for at in range(0, len(column), _ROWS):
-        rows = column.slice(at, _ROWS).to_pylist()
-        if any(len(row) > 2 * length for row in rows):
-            yield np.stack([np.frombuffer(row, "<i8" if len(row) > 2 * length else "<i2").astype(np.int64) for row in rows])
-        else:
-            yield np.frombuffer(b"".join(rows), "<i2").reshape(-1, length).astype(np.int64)
+        yield unpack(column.slice(at, _ROWS).to_pylist(), length)
 
 
 def _total(fit: DataFrame, length: int, add: Callable[[np.ndarray], np.ndarray]) -> list[int]:
@@ -174,14 +152,12 @@ def whiten(vectors: DataFrame, components: int = 4, scale: int = 256) -> DataFra
     """
     spark = vectors.sparkSession
     checkpoint_base(spark)
-    length = (vectors.where(F.size("embedding") > 0).groupBy(F.size("embedding").alias("length")).count()
-              .orderBy(F.desc("count"), "length").first())
+    length = usual_length(vectors)
     schema = ("vec_id long, component int, n long, deviation decimal(38,0), whitened double, explained double, "
               "identity_error double")
     if length is None:
         return spark.createDataFrame([], schema)
-    length = length["length"]
-    rows = whole_vectors(vectors, scale, length)
+    rows = whole_vectors(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding"), scale, length)
     fit = rows.select("x").distinct().checkpoint()
     found = fit_whitening(fit, length)
     if found is None:
