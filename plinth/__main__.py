@@ -4,10 +4,12 @@
     python -m plinth run borough_ranking /data/warehouse --show 20
     python -m plinth run listing_clean /data/warehouse --output /data/out/ranking
     python -m plinth ingest /landing/listings /state/listings
+    python -m plinth load /landing/listings-2020-06-01.csv /tables/listings
 
 ``run`` calls the job ``<name>(spark, data_dir)`` from :mod:`plinth.plans` and either shows its
 first rows or writes the whole result as Parquet. ``ingest`` processes every landed listings
-file not yet processed. The session comes from ``spark-submit`` when there is one; otherwise a
+file not yet processed. ``load`` replaces a listings table with one day's CSV export, unless the
+export fails its checks. The session comes from ``spark-submit`` when there is one; otherwise a
 local session is built.
 """
 
@@ -59,6 +61,9 @@ def main(argv: list[str] | None = None) -> int:
     ingest_cmd.add_argument("landing")
     ingest_cmd.add_argument("state")
     ingest_cmd.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    load = commands.add_parser("load", help="replace a listings table with one day's CSV export")
+    load.add_argument("csv")
+    load.add_argument("table")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -77,6 +82,17 @@ def main(argv: list[str] | None = None) -> int:
         else:
             result.show(args.show, truncate=False)
         return 0
+    if args.command == "load":
+        from plinth.operators.quality import QualityGateError
+        from plinth.plans import full_refresh
+
+        try:
+            table = full_refresh.load_file(_session(), args.csv, args.table)
+        except (full_refresh.LoadRejected, QualityGateError) as err:
+            print(f"not published: {err}", file=sys.stderr)
+            return 1
+        print(f"published {table.count()} listings")
+        return 0
     from plinth.streaming import ingest
 
     layout = ingest.run_incremental_ingest(_session(), args.landing, args.state, fmt=args.format)

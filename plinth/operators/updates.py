@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.operators.ordered import ordered_index, running_sum
-from plinth.operators.quality import constraint_violations
 
 
 class ConstraintViolation(RuntimeError):
@@ -103,8 +102,9 @@ def demand_repricing(books: DataFrame, sales: DataFrame, threshold: int = 5,
     multiplies the book's price by ``factor``, rounding half away from zero after each step.
     The running totals are computed per (book, statement) with range-sliced prefix sums, and
     the repeated rounding is folded in the executor over at most :func:`_growth_cap` steps,
-    which is exact. A price that no longer fits ``price_type`` fails the job. Returns one row
-    per book whose price changed: bumps, old and new price.
+    which is exact. A price that outgrows ``price_type`` at any step becomes NULL, while its
+    increases still count. Returns one row per priced book with at least one increase, even if
+    rounding left the price as it was: bumps, old and new price.
     """
     dtype = T.DataType.fromDDL(price_type)
     if not isinstance(dtype, T.DecimalType):
@@ -126,30 +126,27 @@ def demand_repricing(books: DataFrame, sales: DataFrame, threshold: int = 5,
     steps = F.array_repeat(F.lit(1), F.least(F.col("bumps"), F.lit(cap)).cast(T.IntegerType()))
     mult = F.lit(factor).cast(T.DecimalType(10, 4))
     folded = F.aggregate(steps, F.col("old_price"),
-                         lambda acc, _: F.round(acc * mult, dtype.scale).cast(dtype))
-    checked = F.when(folded.isNull(),
-                     F.raise_error(F.lit(f"repriced value does not fit {price_type}"))
-                     ).otherwise(folded)
-    out = priced.select("book_id", "bumps", "old_price", checked.cast(dtype).alias("new_price"))
-    return out.filter(F.col("new_price") != F.col("old_price"))
+                         lambda acc, _: F.round(acc * mult, dtype.scale).try_cast(dtype))
+    return priced.select("book_id", "bumps", "old_price", folded.alias("new_price"))
 
 
-def archive_before(sales: DataFrame, books: DataFrame, customers: DataFrame, cutoff: str,
-                   date_col: str = "sale_date") -> tuple[DataFrame, DataFrame]:
-    """Split sales into (live, archived) at a cutoff date, refusing an invalid archive.
+def mark_archive(sales: DataFrame, books: DataFrame, customers: DataFrame, cutoff: str,
+                 date_col: str = "sale_date") -> DataFrame:
+    """Mark which sales move to the archive, and which rules keep due ones from it.
 
-    A sale is archived when dated strictly before ``cutoff``; NULL dates stay live. The
-    archive's key, NOT NULL and reference rules are checked before anything is written; a
-    violation raises ConstraintViolation.
+    A sale is due when dated strictly before ``cutoff``; NULL dates never are. The archive takes
+    only sales of a known book and customer with a quantity. Adds ``archived`` and
+    ``broken_rules``, the rules that a due sale breaks (empty for all others).
     """
-    moved = F.col(date_col) < F.lit(cutoff).cast(T.DateType())
-    archived = sales.filter(moved)
-    live = sales.filter(~moved | F.col(date_col).isNull())
-    problems = constraint_violations(
-        archived, "sale_id", ["book_id", "customer_id", "quantity", date_col],
-        {"book_id": (books, "book_id"), "customer_id": (customers, "customer_id")})
-    found = problems.limit(5).collect()
-    if found:
-        listed = ", ".join(f"{r['sale_id']}:{r['violation']}" for r in found)
-        raise ConstraintViolation(f"archive refused; violations include {listed}")
-    return live, archived
+    def known(table: DataFrame, key: str) -> DataFrame:
+        return table.select(key).distinct().withColumn(f"__has_{key}", F.lit(True))
+
+    joined = (sales.join(known(books, "book_id"), "book_id", "left")
+              .join(known(customers, "customer_id"), "customer_id", "left"))
+    due = F.coalesce(F.col(date_col) < F.lit(cutoff).cast(T.DateType()), F.lit(False))
+    rules = {"missing_book": F.col("__has_book_id").isNull(),
+             "missing_customer": F.col("__has_customer_id").isNull(),
+             "null_quantity": F.col("quantity").isNull()}
+    broken = F.array_compact(F.array(*[F.when(due & bad, F.lit(name)) for name, bad in rules.items()]))
+    return joined.select(*sales.columns, (due & (F.size(broken) == 0)).alias("archived"),
+                         broken.alias("broken_rules"))

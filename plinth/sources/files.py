@@ -40,3 +40,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder; callers only name what they made themselves in the same run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)

@@ -5,12 +5,17 @@ import decimal
 import os
 import tempfile
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from plinth.__main__ import main
 from plinth.operators.quality import QualityGateError
 from plinth.plans import full_refresh as FR
 from plinth.plans import listings as L
 from plinth.plans import reports as RP
+from plinth.sources import csv as csv_io
+from plinth.sources import versioned
 from plinth.sources.tables import LISTING_SCHEMA
 from tests.oracle import assert_same_rows
 
@@ -55,6 +60,57 @@ def test_publishes_a_clean_file_and_keeps_the_old_table_on_any_failure(spark):
         assert sorted(r["id"] for r in still.collect()) == [1, 2], why
 
 
+def _published_by_model(data_dir):
+    """The staged rows of the latest export that passes every rule, computed day by day in DuckDB."""
+    exports = "read_parquet('" + os.path.join(data_dir, "listing_exports.parquet") + "')"
+    days = [r[0] for r in duckdb.sql(f"SELECT DISTINCT export_date FROM {exports} ORDER BY 1").fetchall()]
+    published = []
+    for day in days:
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW listing_rows AS SELECT * EXCLUDE (export_date) FROM {exports} WHERE export_date = '{day}'")
+        rows = con.execute(L.LISTING_STAGE_TRANSFORM_SQL).fetchall()
+        names = [d[0] for d in con.description]
+        ids = [r[names.index("id")] for r in rows]
+        gated = [names.index(c) for c in ("price", "minimum_nights", "availability_365")]
+        if (con.execute("SELECT count(*) FROM listing_rows").fetchone()[0] > 1 and len(ids) == len(set(ids))
+                and all(r[i] is not None for r in rows for i in gated)):
+            published = sorted((r[names.index("id")], r[names.index("name")], r[names.index("price")]) for r in rows)
+    return published
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_each_day_replaces_the_table_unless_it_fails(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = FR.listing_full_refresh(spark, data_dir)
+    assert got.schema == FR.TYPED_LISTING_SCHEMA
+    assert sorted(tuple(r) for r in got.select("id", "name", "price").collect()) == _published_by_model(data_dir)
+
+
+def test_days_report_why_they_failed_and_own_versions_can_go(spark, tmp_path):
+    days = [("2020-06-01", [{"id": 1}, {"id": 2}]), ("2020-06-02", [{"id": 3}, {"id": 3}]),
+            ("2020-06-03", [{"id": 4}, {"id": 5}]), ("2020-06-04", [{"id": 6}])]
+    exports = None
+    for day, rows in days:
+        part = _export(spark, rows).withColumn("export_date", F.lit(day).cast("date"))
+        exports = part if exports is None else exports.unionByName(part)
+    table = str(tmp_path / "table")
+    outcomes = FR.refresh_days(spark, exports, table, str(tmp_path / "work"), keep_superseded=False)
+    assert [why is None for _, why in outcomes] == [True, False, True, False]
+    assert sorted(r["id"] for r in FR.published_table(spark, table).collect()) == [4, 5]
+    assert versioned.superseded_versions(spark, table) == []
+    FR.refresh_days(spark, exports.filter("export_date = '2020-06-01'"), table, str(tmp_path / "again"))
+    assert len(versioned.superseded_versions(spark, table)) == 1
+
+
+def test_command_line_loads_a_csv_export_into_a_kept_table(spark, tmp_path):
+    table, exports = str(tmp_path / "table"), {"good": [{"id": 1}, {"id": 2}], "short": [{"id": 3}]}
+    for name, rows in exports.items():
+        csv_io.write_csv(_export(spark, rows).coalesce(1), str(tmp_path / name))
+    assert main(["load", str(tmp_path / "good"), table]) == 0
+    assert main(["load", str(tmp_path / "short"), table]) == 1
+    assert sorted(r["id"] for r in FR.published_table(spark, table).collect()) == [1, 2]
+
+
 def test_trend_report_returns_the_written_monthly_series(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.01")
     assert_same_rows(RP.listing_trend_report(spark, data_dir), data_dir,

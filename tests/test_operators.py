@@ -17,11 +17,12 @@ from plinth.plans import bookstore as B
 from plinth.plans import listings as L
 from plinth.plans import passengers as P
 from plinth.plans import shop as S
+from plinth.sources import versioned
 from plinth.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
 
-def _reprice_model(prices, sales, threshold=5, factor=Decimal("1.10")):
+def _reprice_model(prices, sales, threshold=5, factor=Decimal("1.10"), most=Decimal("99999999.99")):
     """Insert sales statement by statement and fire the price rule once per inserted row."""
     price = dict(prices)
     totals, bumps, old = defaultdict(int), Counter(), dict(prices)
@@ -34,10 +35,10 @@ def _reprice_model(prices, sales, threshold=5, factor=Decimal("1.10")):
             totals[book] += qty
         for book, _ in rows:
             if book in price and price[book] is not None and totals[book] >= threshold:
-                price[book] = (price[book] * factor).quantize(Decimal("0.01"), ROUND_HALF_UP)
+                if price[book] <= most:
+                    price[book] = (price[book] * factor).quantize(Decimal("0.01"), ROUND_HALF_UP)
                 bumps[book] += 1
-    return {b: (bumps[b], old[b], price[b]) for b in price
-            if price[b] is not None and price[b] != old[b]}
+    return {b: (bumps[b], old[b], price[b] if price[b] <= most else None) for b in price if bumps[b]}
 
 
 def test_demand_repricing_matches_a_row_by_row_model(spark):
@@ -54,12 +55,14 @@ def test_demand_repricing_matches_a_row_by_row_model(spark):
     expected = _reprice_model(prices, sales)
     assert got == expected
     assert got[1] == (3, Decimal("10.05"), Decimal("13.39"))
-    with pytest.raises(Exception):
-        updates.demand_repricing(books, sales_df, price_type="decimal(4,2)").collect()
+    assert got[3] == (1, Decimal("0.00"), Decimal("0.00"))
+    small = updates.demand_repricing(books, sales_df, price_type="decimal(4,2)").filter("book_id = 4").first()
+    assert (small["bumps"], small["new_price"]) == (2, None)
 
 
-def test_demand_repricing_on_the_smallest_folder_matches_the_model(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_demand_repricing_matches_the_model_on_stored_tables(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
     books = read_table(spark, data_dir, "books").toPandas()
     sales = read_table(spark, data_dir, "book_sales").toPandas()
     prices = {int(b): (None if pd.isna(p) else Decimal(str(p)))
@@ -72,11 +75,16 @@ def test_demand_repricing_on_the_smallest_folder_matches_the_model(spark, data_r
     assert got == expected and len(got) > 10
 
 
-def test_sales_archive_publishes_both_tables_or_refuses(spark, data_root):
-    small = os.path.join(data_root, "sf0.001")
-    assert_same_rows(B.sales_archive(spark, small), small, B.SALES_ARCHIVE_SQL)
-    with pytest.raises(updates.ConstraintViolation):
-        B.sales_archive(spark, os.path.join(data_root, "sf0.01"))
+def test_sales_archive_publishes_both_tables_and_reports_refused_sales(spark, data_root, tmp_path):
+    data_dir, store = os.path.join(data_root, "sf0.01"), str(tmp_path / "store")
+    assert_same_rows(B.sales_archive(spark, data_dir, table_path=store), data_dir, B.SALES_ARCHIVE_SQL)
+    published, sales = versioned.read_latest(spark, store), read_table(spark, data_dir, "book_sales")
+    assert published.select(sales.columns).exceptAll(sales).count() == 0 and published.count() == sales.count()
+    refused = versioned.read_latest(spark, store + "/refused")
+    assert refused.count() > 0 and refused.filter("broken_rules = array('missing_book')").count() > 0
+    with pytest.raises(updates.ConstraintViolation, match="missing_book"):
+        B.sales_archive(spark, data_dir, strict=True, table_path=store)
+    assert versioned.committed_versions(spark, store) == [1]
 
 
 def test_genre_reprice_reports_matched_books(spark, data_root):

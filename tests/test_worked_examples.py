@@ -199,13 +199,14 @@ def test_table_update_examples(spark):
 
     cut = dt.date(2021, 1, 1)
     store = spark.createDataFrame(
-        [(1, 1, 1, 1, dt.date(2020, 12, 31)), (2, 1, 1, 1, cut), (3, 1, 1, 1, None)],
+        [(1, 1, 1, 1, dt.date(2020, 12, 31)), (2, 1, 1, 1, cut), (3, 1, 1, 1, None),
+         (4, 9, 1, None, dt.date(2019, 1, 1))],
         "sale_id long, book_id long, customer_id long, quantity int, sale_date date")
     book_rows = spark.createDataFrame([(1,)], "book_id long")
     customer_rows = spark.createDataFrame([(1,)], "customer_id long")
-    live, archived = updates.archive_before(store, book_rows, customer_rows, "2021-01-01")
-    assert [r[0] for r in archived.collect()] == [1]
-    assert sorted(r[0] for r in live.collect()) == [2, 3]
+    marked = updates.mark_archive(store, book_rows, customer_rows, "2021-01-01")
+    assert {r["sale_id"]: (r["archived"], r["broken_rules"]) for r in marked.collect()} == {
+        1: (True, []), 2: (False, []), 3: (False, []), 4: (False, ["missing_book", "null_quantity"])}
 
 
 def test_join_examples(spark):
