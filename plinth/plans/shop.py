@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.functions.scalars import increase_price, nan_to_null, truncate_to_long
-from plinth.operators import aggregates, cleaning, topk
+from plinth.operators import aggregates, cleaning, cohorts, topk
+from plinth.session import scratch_path
 from plinth.sources.tables import read_table
+from plinth.streaming import revenue
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,3 +151,38 @@ def truncated_prices(spark: SparkSession, data_dir: str, column: str = "price")
     if not isinstance(df.schema[column].dataType, (T.DoubleType, T.FloatType)):
         raise TypeError(f"{column} must be a floating-point column")
     return df.select("transaction_id", truncate_to_long(F.col(column)).alias("price_int"))
+
+
+DAILY_REVENUE_SQL = """
+SELECT timestamp::DATE AS day, count(*) AS transactions, sum(quantity)::BIGINT AS units,
+  coalesce(sum(quantity * price) FILTER (WHERE price IS NOT NULL AND NOT isnan(price)), 0.0) AS revenue
+FROM (SELECT DISTINCT ON (transaction_id) * FROM transactions) GROUP BY 1"""
+
+
+def daily_revenue_stream(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
+    """Transactions, units and revenue per day, kept up to date by reading transactions as a stream.
+
+    With the ``state_path`` of an earlier run, only transactions landed since are read.
+    """
+    # As a pattern, the path may name a single file; a stream takes a plain path for a folder.
+    return revenue.update_daily_revenue(spark, f"{data_dir.rstrip('/')}/transactions.parque[t]",
+                                        state_path or scratch_path(spark, "daily_revenue"),
+                                        transactions(spark, data_dir).schema)
+
+
+PURCHASE_COHORTS_SQL = """
+WITH p AS (SELECT DISTINCT ON (transaction_id) * FROM transactions WHERE quantity > 0),
+m AS (SELECT user_id, date_trunc('month', timestamp)::DATE AS month,
+        coalesce(sum(quantity * price) FILTER (WHERE NOT isnan(price)), 0.0) AS revenue FROM p GROUP BY ALL),
+c AS (SELECT *, min(month) OVER (PARTITION BY user_id) AS cohort FROM m),
+grid AS (SELECT cohort, users, unnest(range(0, 1 + datediff('month', cohort, (SELECT max(month) FROM m)))) AS month_number
+         FROM (SELECT cohort, count(DISTINCT user_id) AS users FROM c GROUP BY cohort))
+SELECT g.cohort, g.month_number::INTEGER AS month_number, g.users, count(c.user_id) AS active_users,
+  count(c.user_id) / g.users AS retention, coalesce(sum(c.revenue), 0.0) AS revenue
+FROM grid g LEFT JOIN c ON c.cohort = g.cohort AND datediff('month', c.cohort, c.month) = g.month_number
+GROUP BY g.cohort, g.month_number, g.users"""
+
+
+def purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users who first bought in a month buy again in each later one, and for how much."""
+    return cohorts.monthly_cohorts(transactions(spark, data_dir))
