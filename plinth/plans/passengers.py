@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from plinth.functions.bands import age_group
 from plinth.functions.scalars import composite_label, map_labels
-from plinth.operators import aggregates, cleaning
+from plinth.operators import aggregates, cleaning, logistic
 from plinth.session import scratch_path
+from plinth.sources import versioned
 from plinth.sources.tables import read_table
 
 # Survival flag values and their chart labels.
@@ -111,3 +112,20 @@ def passenger_survival_report(spark: SparkSession, data_dir: str,
         F.concat_ws(" ", F.col("Pclass").cast(T.StringType()), F.col("Sex")).alias("group_label"),
         "survival_rate", "passengers")
     return age_rows.unionByName(class_rows)
+
+
+SURVIVAL_COLUMNS = ["Pclass", "Sex", "AgeGroup", "Embarked"]
+
+
+def passenger_survival_model(spark: SparkSession, data_dir: str, weights_path: str | None = None) -> DataFrame:
+    """Fit a survival model to the prepared manifest and give each passenger's chance of survival.
+
+    The fitted weights, named by column and value, are published as a new version of the table at
+    ``weights_path``; with :func:`plinth.operators.logistic.probability` they score other manifests.
+    """
+    out = weights_path or scratch_path(spark, "survival_weights")
+    prepared = passenger_prepare(spark, data_dir)
+    fitted = logistic.fit_weights(prepared, "Survived", SURVIVAL_COLUMNS)
+    versioned.publish(fitted.coalesce(1), out, (versioned.latest_version(spark, out) or 0) + 1)
+    chance = logistic.probability(versioned.read_latest(spark, out))
+    return prepared.select("PassengerId", "Survived", chance.alias("survival_probability"))
