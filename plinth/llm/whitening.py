@@ -28,6 +28,8 @@ from plinth.session import checkpoint_base
 _ROWS = 4096
 #: Entries from here on are squared as Python's integers.
 _LARGE = 2**24
+#: Tasks that add up the sums of all others.
+_ADDERS = 8
 #: Components that hold a smaller share of the variation than this have none but rounding errors.
 _LEAST_SHARE = 1e-13
 
@@ -60,19 +62,35 @@ def _rows(column: pa.Array, length: int) -> Iterator[np.ndarray]:
         yield unpack(column.slice(at, _ROWS).to_pylist(), length)
 
 
-def _total(fit: DataFrame, length: int, add: Callable[[np.ndarray], np.ndarray]) -> list[int]:
-    """The sums over all vectors of what ``add`` gives for some of them, without rounding."""
+def _total(fit: DataFrame, length: int, add: Callable[[np.ndarray], np.ndarray], number: type = int) -> list:
+    """The sums over all vectors of what ``add`` gives for some of them; whole numbers aren't rounded.
+
+    Each task gives one row, some tasks add these rows up, and only theirs reach the driver.
+    """
+    kind = pa.decimal128(38, 0) if number is int else pa.float64()
+
+    def row(total: np.ndarray | int) -> Iterator[pa.RecordBatch]:
+        if isinstance(total, np.ndarray):
+            values = [Decimal(int(t)) if number is int else float(t) for t in total]
+            yield pa.RecordBatch.from_arrays([pa.array([values], pa.list_(kind))], ["sums"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
             for x in _rows(batch.column("x"), length):
                 total = total + add(x).astype(object)
-        if isinstance(total, np.ndarray):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(total))), pa.array([Decimal(int(t)) for t in total], pa.decimal128(38, 0))], ["place", "value"])
+        yield from row(total)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            for sums in batch.column("sums").to_pylist():
+                total = total + np.array([number(v) for v in sums], object)
+        yield from row(total)
 
-    rows = fit.select("x").mapInArrow(run, "place long, value decimal(38,0)").groupBy("place").agg(F.sum("value").alias("value"))
-    return [int(r.value) for r in rows.orderBy("place").collect()]
+    schema = f"sums array<{'decimal(38,0)' if number is int else 'double'}>"
+    rows = fit.select("x").mapInArrow(run, schema).repartition(_ADDERS).mapInArrow(join, schema).collect()
+    return [sum(number(v) for v in column) for column in zip(*(r.sums for r in rows))]
 
 
 def pair_squares(x: np.ndarray) -> np.ndarray:
@@ -127,18 +145,14 @@ def identity_error(fit: DataFrame, length: int, found: Whitening) -> float | Non
     """The largest entry by which the whitened vectors' covariance differs from the identity."""
     kept = int((found.variances > 0).sum())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((kept, kept))
-        for batch in batches:
-            for x in _rows(batch.column("x"), length):
-                white = found.project(x)[:, :kept]
-                total += white.T @ white
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(kept * kept)), pa.array(total.ravel())], ["place", "value"])
-
-    rows = fit.select("x").mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).collect()
-    matrix = np.zeros(kept * kept)
-    matrix[[r.place for r in rows]] = [r.value / found.n for r in rows]
-    return float(np.abs(matrix.reshape(kept, kept) - np.eye(kept)).max()) if kept else None
+    def products(x: np.ndarray) -> np.ndarray:
+        white = found.project(x)[:, :kept]
+        return (white.T @ white).ravel()
+
+    if not kept:
+        return None
+    matrix = np.array(_total(fit, length, products, float)).reshape(kept, kept) / found.n
+    return float(np.abs(matrix - np.eye(kept)).max())
 
 
 def whiten(vectors: DataFrame, components: int = 4, scale: int = 256) -> DataFrame:
