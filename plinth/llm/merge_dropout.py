@@ -1,16 +1,18 @@
 """SentencePiece byte-pair encoding with seeded merge-dropout, and decoding.
 
 Each word starts as single characters. An agenda holds the merges of neighbours that the vocabulary
-has, best score first; each is skipped when a hash of the key, the text, the word's place in it and the
-merge's turn falls under the dropout rate. So every occurrence of a word is cut on its own, equal texts
-are cut alike under the same key, and every segmentation decodes to the text itself. Cuts are remembered
-by the word and the turns that were skipped. Characters without a piece become bytes.
+has, best score first, and equal ones from left to right. Each neighbours' merge has one turn, at which
+it is skipped if a hash of the key, the text, the word's place in it and the number of the turn falls under
+the dropout rate. So every occurrence of a word is cut on its own, equal texts are cut alike under the same
+key, and every segmentation decodes to the text itself. Characters without a piece become bytes.
+
+All words of a slice of texts have their turns at once, as the rows of a table. Only very long words have an
+agenda each, kept in a heap.
 """
 
 from __future__ import annotations
 
 import heapq
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,143 +23,163 @@ from pyspark.sql import types as T
 
 from plinth.llm import textbatch
 
-#: Cuts with so many skipped merges at most are remembered, of words of so many bytes at most.
-_REMEMBERED_SKIPS, _REMEMBERED_BYTES = 2, 64
+#: Widths of the tables of words, in characters; longer words are cut one by one.
+WIDTHS = [*range(2, 17), 24, 32, 48, 64]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_PLAIN = "▁\0"
+_NONE = 2**31 - 1
 _TABLE = np.random.default_rng(31).integers(1, 2**63, 256, dtype=np.uint64)
 
 
 class Segmenter:
-    """Pieces of a SentencePiece BPE model, and the ids of texts under a key and dropout rate."""
+    """Pieces of a SentencePiece BPE model, and the ids of texts under a key and dropout rate.
+
+    A character without a piece has its code point after the ids of all pieces, until it becomes bytes.
+    """
 
     def __init__(self, model_path: str, key: int, dropout: float) -> None:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_path)
-        self.pieces, self.bytes, self.raw = {}, [0] * 256, []
-        for i in range(model.vocab_size()):
+        self._size = model.vocab_size()
+        self._bytes, self.raw, pieces = np.zeros(256, np.int32), [], {}
+        for i in range(self._size):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
-                self.bytes[int(piece[3:5], 16)] = i
+                self._bytes[int(piece[3:5], 16)] = i
                 self.raw.append(bytes([int(piece[3:5], 16)]))
             elif model.is_control(i) or model.is_unknown(i):
                 self.raw.append(b"")
             else:
-                self.pieces[piece] = (-model.get_score(i), i)
+                pieces[piece.replace("▁", " ")] = i
                 self.raw.append(piece.replace("▁", " ").encode())
+        self._character = np.arange(self._size, self._size + 0x110000, dtype=np.int32)
+        for piece, i in pieces.items():
+            if len(piece) == 1:
+                self._character[ord(piece)] = i
+        scores = {i: -model.get_score(i) for i in pieces.values()}
+        ranks = {score: rank for rank, score in enumerate(sorted(set(scores.values())))}
+        merges = []
+        for piece, i in pieces.items():
+            for cut in range(1, len(piece)):
+                left, right = (int(self._character[ord(x)]) if len(x) == 1 else pieces.get(x, -1) for x in (piece[:cut], piece[cut:]))
+                if left >= 0 and right >= 0:
+                    merges.append((left << 32 | right, ranks[scores[i]], i))
+        pairs, rank, merged = (np.array(column, np.int64) for column in zip(*sorted(merges)))
+        self._pairs, self._rank, self._merged = np.append(pairs, 2**62), np.append(rank, _NONE).astype(np.int32), np.append(merged, 0).astype(np.int32)
         self._seed = textbatch.mix(np.array([key % 2**64], np.uint64))
         self._least = np.uint64(int(dropout * 2**32))
-        self._known = textbatch.WordIds(self._learn)
         self._length = np.array([len(r) for r in self.raw])
         self._begin = np.cumsum(self._length) - self._length
-        self._bytes = np.frombuffer(b"".join(self.raw), np.uint8)
-
-    def segment(self, word: str, key: int) -> list[int]:
-        """The ids of one word's occurrence with a key; a space at its start is written as U+2581."""
-        # Each merge adds two candidates at most to those of the single characters.
-        turns = np.arange(1, 3 * len(word) + 1)
-        return self._cut(word, set(turns[self._skips(np.uint64(key), turns)].tolist()))[1:]
-
-    def _skips(self, keys: np.ndarray | np.uint64, turns: np.ndarray) -> np.ndarray:
-        """Whether the merges whose turn it is are skipped in the occurrences with these keys."""
-        return textbatch.mix(keys + turns.astype(np.uint64) * _STEP) >> np.uint64(32) < self._least
-
-    def _next_skip(self, keys: np.ndarray, turn: np.ndarray, turns: np.ndarray) -> np.ndarray:
-        """The first turn after ``turn`` and up to ``turns`` that is skipped, or 0."""
-        found, at = np.zeros(len(keys), np.int64), np.arange(len(keys))
+        self._text = np.frombuffer(b"".join(self.raw), np.uint8)
+
+    def _merges(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of each two neighbours' merge, the best first and none last, and the piece it makes."""
+        pair = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self._pairs, pair)
+        return np.where(self._pairs[at] == pair, self._rank[at], _NONE), self._merged[at]
+
+    def _skips(self, keys: np.ndarray, turn: int) -> np.ndarray:
+        """Whether the occurrences with these keys skip the merge whose turn it is."""
+        return textbatch.mix(keys + np.array([turn], np.uint64) * _STEP) >> np.uint64(32) < self._least
+
+    def _cut(self, ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Merge the characters of words, one a row that ends with -1, until no merge is left."""
+        out, row, turn = ids.copy(), np.arange(len(ids)), 0
+        columns = np.arange(ids.shape[1])
+        rank, merged = self._merges(ids[:, :-1], ids[:, 1:])
         while True:
-            turn = turn + 1
-            some = turn <= turns
-            at, keys, turn, turns = at[some], keys[some], turn[some], turns[some]
-            if not len(at):
-                return found
-            skips = self._skips(keys, turn)
-            found[at[skips]] = turn[skips]
-            at, keys, turn, turns = at[~skips], keys[~skips], turn[~skips], turns[~skips]
-
-    def _cut(self, word: str, skipped: set[int] | tuple[int, ...]) -> list[int]:
-        """How many merges had their turn, and the ids of a word, when some turns are skipped."""
-        pieces, turn = self.pieces, 0
-        parts: list[str | None] = list(word)
-        if "▁" in word[1:]:
-            # Only the first can be a space. Others are marked, so that they have no piece.
-            parts[1:] = [_PLAIN if c == "▁" else c for c in parts[1:]]
-        after, before = [*range(1, len(parts)), -1], [-1, *range(len(parts) - 1)]
-        agenda = [(pieces[pair][0], i, pair) for i in range(len(parts) - 1) if (pair := parts[i] + parts[i + 1]) in pieces]
+            at = rank.argmin(axis=1)
+            left = rank[np.arange(len(row)), at] < _NONE
+            out[row[~left]] = ids[~left]
+            row, ids, keys, rank, merged, at = row[left], ids[left], keys[left], rank[left], merged[left], at[left]
+            if not len(row):
+                return out
+            turn += 1
+            each = np.arange(len(row))
+            rank[each, at] = _NONE
+            each = each[~self._skips(keys, turn)]
+            at = at[each]
+            # What follows a merged pair moves up one place.
+            source = np.minimum(columns + (columns > at[:, None]), len(columns) - 1)
+            moved = np.take_along_axis(ids[each], source, axis=1)
+            moved[:, -1] = -1
+            moved[np.arange(len(each)), at] = merged[each, at]
+            ids[each] = moved
+            for table, empty in ((rank, _NONE), (merged, 0)):
+                table[each, :-1] = np.take_along_axis(table[each], source[:, :-2], axis=1)
+                table[each, -1] = empty
+            for first in (at - 1, at):
+                some = (first >= 0) & (first < len(columns) - 1)
+                i, j = each[some], first[some]
+                rank[i, j], merged[i, j] = self._merges(ids[i, j], ids[i, j + 1])
+
+    def _cut_long(self, ids: np.ndarray, key: np.uint64) -> np.ndarray:
+        """Merge the characters of one word."""
+        rank, merged = (m.tolist() for m in self._merges(ids[:-1], ids[1:]))
+        ids = ids.tolist()
+        after, before = [*range(1, len(ids)), -1], [-1, *range(len(ids) - 1)]
+        agenda = [(r, i) for i, r in enumerate(rank) if r < _NONE]
         heapq.heapify(agenda)
+        turn = 0
         while agenda:
-            _, i, merged = heapq.heappop(agenda)
-            j = after[i]
-            if parts[i] is None or j < 0 or parts[i] + parts[j] != merged:
+            r, i = heapq.heappop(agenda)
+            if rank[i] != r:
                 continue
             turn += 1
-            if turn in skipped:
+            rank[i] = _NONE
+            if self._skips(np.array([key]), turn)[0]:
                 continue
-            parts[i], parts[j] = merged, None
+            j = after[i]
+            ids[i], ids[j], rank[j:j + 1] = merged[i], -1, [_NONE]
             k = after[i] = after[j]
             if k >= 0:
                 before[k] = i
-                if (pair := merged + parts[k]) in pieces:
-                    heapq.heappush(agenda, (pieces[pair][0], i, pair))
-            if (h := before[i]) >= 0 and (pair := parts[h] + merged) in pieces:
-                heapq.heappush(agenda, (pieces[pair][0], h, pair))
-        ids = [turn]
-        for part in parts:
-            if part is not None:
-                if part in pieces:
-                    ids.append(pieces[part][1])
-                else:
-                    ids += [self.bytes[b] for b in ("▁" if part == _PLAIN else part).encode()]
-        return ids
-
-    def _learn(self, words: list[str], skipped: list[tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return _joined([self._cut(word, turns) for word, turns in zip(words, skipped)])
+            for first, second in ((before[i], i), (i, k)):
+                if first >= 0 and second >= 0:
+                    found, piece = self._merges(np.array(ids[first]), np.array(ids[second]))
+                    rank[first], merged[first] = int(found), int(piece)
+                    if found < _NONE:
+                        heapq.heappush(agenda, (rank[first], first))
+        return np.array([i for i in ids if i >= 0], np.int32)
 
     def encode(self, part: textbatch.TextSlice) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts that begin with a space, and where each text's begin and end."""
+        points = np.frombuffer(part.data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
+        offsets = np.concatenate([[0], np.cumsum((part.data & 0xC0) != 0x80)])[part.offsets]
         # Pieces hold a space at their start only and no line break, so words end before either.
-        starts = np.flatnonzero((part.data == 32) | (part.data == 10))
-        ends = np.append(starts, len(part.data))[1:]
-        bounds = np.searchsorted(starts, part.offsets)
+        starts = np.flatnonzero((points == 32) | (points == 10))
+        bounds, length = np.searchsorted(starts, offsets), np.diff(np.append(starts, len(points)))
         place = textbatch.spans(np.zeros(part.rows, np.int64), np.diff(bounds)).astype(np.uint64)
         texts = textbatch.mix(part.hashes(part.offsets[:-1], _TABLE) ^ self._seed)
         keys = textbatch.mix(np.repeat(texts, np.diff(bounds)) + place * _STEP)
-        data = part.data.tobytes()
-
-        def words(some: np.ndarray) -> list[str]:
-            found = [data[a:b].decode("utf-8") for a, b in zip(starts[some].tolist(), ends[some].tolist())]
-            return ["▁" + w[1:] if w[0] == " " else w for w in found]
-
-        begin, count = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
-        short = ends - starts <= _REMEMBERED_BYTES
-        left, known, size = np.flatnonzero(short), [], 0
-        cuts, skipped = part.hashes(starts, _TABLE)[left], np.zeros((len(left), 0), np.int64)
-        while len(left) and skipped.shape[1] <= _REMEMBERED_SKIPS:
-            ids, counts = self._known.find(cuts, lambda some: (words(left[some]), [tuple(t) for t in skipped[some].tolist()]))
-            at = np.cumsum(counts) - counts
-            begin[left], count[left] = size + at + 1, counts - 1
-            known.append(ids)
-            size += len(ids)
-            last = skipped[:, -1] if skipped.shape[1] else np.zeros(len(left), np.int64)
-            turn = self._next_skip(keys[left], last, ids[at].astype(np.int64))
-            more = turn > 0
-            left, turn = left[more], turn[more]
-            cuts, skipped = textbatch.mix(cuts[more] + turn.astype(np.uint64)), np.column_stack([skipped[more], turn])
-        left = np.concatenate([left, np.flatnonzero(~short)])
-        ids, at, counts = _joined([self.segment(w, k) for w, k in zip(words(left), keys[left].tolist())])
-        begin[left], count[left] = size + at, counts
-        return np.concatenate([*known, ids])[textbatch.spans(begin, count)], np.concatenate([[0], np.cumsum(count)])[bounds]
+        ids, count = self._character[points], np.minimum(length, 1)
+        for least, width in zip([1, *WIDTHS], WIDTHS):
+            some = np.flatnonzero((length > least) & (length <= width))
+            for at in range(0, len(some), 2**14):
+                rows = some[at:at + 2**14]
+                columns = starts[rows, None] + np.arange(width)
+                inside = np.arange(width) < length[rows, None]
+                cut = self._cut(np.where(inside, ids[np.minimum(columns, len(ids) - 1)], -1), keys[rows])
+                count[rows] = (cut >= 0).sum(axis=1)
+                ids[columns[cut >= 0]] = cut[cut >= 0]
+        for i in np.flatnonzero(length > WIDTHS[-1]):
+            cut = self._cut_long(ids[starts[i]:starts[i] + length[i]], keys[i])
+            count[i] = len(cut)
+            ids[starts[i]:starts[i] + len(cut)] = cut
+        ids = ids[textbatch.spans(starts, count)]
+        bounds = np.concatenate([[0], np.cumsum(count)])[bounds]
+        # Characters without a piece become bytes.
+        alone = ids >= self._size
+        point = ids[alone] - self._size
+        size = np.ones(len(ids), np.int64)
+        size[alone] += (point > 0x7F).astype(np.int64) + (point > 0x7FF) + (point > 0xFFFF)
+        ids = np.repeat(ids, size)
+        ids[np.repeat(alone, size)] = self._bytes[np.frombuffer(point.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)]
+        return ids, np.concatenate([[0], np.cumsum(size)])[bounds]
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that ids stand for, with the space before the first word."""
-        return self._bytes[textbatch.spans(self._begin[ids], self._length[ids])]
-
-
-def _joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The numbers of all lists, and where each list's begin and how many it has."""
-    count = np.array([len(x) for x in lists], np.int64)
-    return np.fromiter(itertools.chain.from_iterable(lists), np.uint32, count.sum()), np.cumsum(count) - count, count
+        return self._text[textbatch.spans(self._begin[ids], self._length[ids])]
 
 
 _segmenters: dict[tuple, Segmenter] = {}

@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -34,25 +35,49 @@ def test_round_trip_under_several_keys(spark, model):
 def test_occurrences_of_a_word_are_cut_on_their_own(spark, model):
     docs = spark.createDataFrame([(1, " ".join(["a"] * 20_000)), (2, " ".join(["international"] * 20_000))], "doc_id long, text string")
     one, other = (r.ids for r in merge_dropout.encode(docs, model, 3, 0.1).orderBy("doc_id").collect())
-    segmenter = merge_dropout.Segmenter(model, 0, 0)
+    raw = merge_dropout.Segmenter(model, 0, 0).raw
     # One merge makes the first word, so a tenth of its occurrences stay in two pieces.
-    assert abs(one.count(segmenter.segment("▁a", 0)[0]) / 20_000 - 0.9) < 0.01
-    cuts = b"".join(b"/" + segmenter.raw[i] for i in other).split(b"/ ")
+    assert abs(one.count(raw.index(b" a")) / 20_000 - 0.9) < 0.01
+    cuts = b"".join(b"/" + raw[i] for i in other).split(b"/ ")
     assert len(set(cuts)) > 50
 
 
-def test_remembered_cuts_equal_direct_ones(model, monkeypatch):
-    texts = pa.array([" These are ordinary sentences about international tokenization.\n Übergröße" * 50])
-    found = []
-    for skips in (-1, 0, 2, 9):
-        monkeypatch.setattr(merge_dropout, "_REMEMBERED_SKIPS", skips)
-        found.append(merge_dropout.Segmenter(model, 3, 0.3).encode(next(textbatch.slices(texts)))[0].tolist())
-    assert all(f == found[0] for f in found)
+def plain_cut(word, scores, skips):
+    """Merge neighbours in order of their scores, from left to right; each two have one turn."""
+    parts, seen, turn = [(c, i) for i, c in enumerate(word)], set(), 0
+    while True:
+        pairs = [(-scores[a + b], i) for i, ((a, _), (b, _)) in enumerate(zip(parts, parts[1:]))
+                 if a + b in scores and (parts[i], parts[i + 1]) not in seen]
+        if not pairs:
+            return [p for p, _ in parts]
+        i, turn = min(pairs)[1], turn + 1
+        seen.add((parts[i], parts[i + 1]))
+        if not skips(turn):
+            parts[i:i + 2] = [(parts[i][0] + parts[i + 1][0], parts[i][1])]
+
+
+@pytest.mark.parametrize("widths", [[*range(2, 17), 64], [4], [2, 3]])
+def test_matches_a_plain_agenda(model, monkeypatch, widths):
+    from sentencepiece import SentencePieceProcessor
+
+    monkeypatch.setattr(merge_dropout, "WIDTHS", widths)
+    processor = SentencePieceProcessor(model_file=model)
+    scores = {processor.id_to_piece(i).replace("▁", " "): processor.get_score(i) for i in range(processor.vocab_size())
+              if not processor.is_byte(i)}
+    segmenter = merge_dropout.Segmenter(model, 3, 0.3)
+    # The place of a word in its text decides what is skipped, so drawn skips are replaced by stated ones.
+    for skipped in ({1}, {2, 3}, {1, 4, 5, 9}, set()):
+        monkeypatch.setattr(segmenter, "_skips", lambda keys, turn: np.full(len(keys), turn in skipped))
+        for word in ["international", "tokenization", "banana", "aaaaaaaa", "Übergröße", "of"]:
+            ids, _ = segmenter.encode(next(textbatch.slices(pa.array([" " + word]))))
+            assert [segmenter.raw[i].decode() for i in ids] == plain_cut(" " + word, scores, skipped.__contains__)
 
 
 def test_without_dropout_equals_the_model(model):
     from sentencepiece import SentencePieceProcessor
 
-    segmenter = merge_dropout.Segmenter(model, 0, 0)
-    for word in TEXTS[0].split() + ["antidisestablishmentarianism", "Übergröße", "aaaaaaa", "12345"]:
-        assert segmenter.segment("▁" + word, 5) == SentencePieceProcessor(model_file=model).encode(word)
+    segmenter, processor = merge_dropout.Segmenter(model, 0, 0), SentencePieceProcessor(model_file=model)
+    texts = [*(t for t in TEXTS[0].split()), "antidisestablishmentarianism", "Übergröße", "aaaaaaa", "12345", "日本語", "🙂", TEXTS[0], "ab" * 90]
+    for text in texts:
+        ids, _ = segmenter.encode(next(textbatch.slices(pa.array([" " + text]))))
+        assert ids.tolist() == processor.encode(text)
