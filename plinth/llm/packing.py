@@ -8,6 +8,7 @@ still holds it; a segment tree over remaining capacities finds that window.
 from __future__ import annotations
 
 import math
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -38,6 +39,8 @@ class _WordEncoder:
     """
 
     def __init__(self, tokenizer_path: str) -> None:
+        # Tasks already use all cores; threads in each would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_path)
@@ -48,15 +51,16 @@ class _WordEncoder:
 
     @staticmethod
     def _starts(part: textbatch.TextSlice) -> np.ndarray:
-        data, size = part.data, len(part.data)
-        last = np.ones(size, bool)
-        last[:-1] = _SPACE[data[1:]]
+        data = part.data
+        begins = np.zeros(len(data) + 1, bool)
+        begins[part.word_starts()] = True
+        # A text's end counts as white space, and its first character begins no second word.
+        last = np.append(_SPACE[data[1:]], True)
         last[part.offsets[1:][part.offsets[1:] > 0] - 1] = True
         marks = np.flatnonzero(_STOP[data] & last)
-        marks = marks[marks > 0]
-        marks = marks[_ALNUM[data[marks - 1]]]
-        marks = marks[~np.isin(marks, part.offsets)]
-        return np.union1d(part.word_starts(), marks)
+        marks = marks[_ALNUM[data[marks - 1]] & ~begins[marks]]
+        begins[marks] = True
+        return np.flatnonzero(begins[:-1])
 
     def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of new words, one after another, and how many each has."""
