@@ -91,11 +91,11 @@ def fingerprint(docs: DataFrame, columns: dict[str, str] | None = None,
 
     ``columns`` maps a text column to the name of its fingerprint (default ``text`` to
     ``fingerprint``); ``compared`` maps a new column to the two text columns whose likeness it
-    holds. All other columns are kept. A null text counts as empty; two texts without words are
+    holds. All other columns are kept, but for those whose names the new ones take. A null text counts as empty; two texts without words are
     alike, and one without words is unlike any other. Equal texts of a batch are hashed once.
     """
     columns, compared = columns or {"text": "fingerprint"}, compared or {}
-    kept = [c for c in docs.columns if c not in columns]
+    kept = [c for c in docs.columns if c not in (*columns, *columns.values(), *compared)]
     names = [*kept, *columns.values(), *compared]
 
     @textbatch.returns_memory

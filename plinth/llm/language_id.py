@@ -160,17 +160,18 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
     """Add ``lang_pred`` and ``lang_score`` to the columns ``keep`` (default ``doc_id``) of ``docs``.
 
     A null text or one without letters is ``und`` with score 0, as is every text when there are
-    no profiles. The score is 1 for a text whose n-grams rank exactly as in the profile and 0
+    no profiles. Kept columns of these two names are replaced. The score is 1 for a text whose n-grams rank exactly as in the profile and 0
     for one that shares none of them. Equally near languages resolve to the first by name.
     """
-    keep = keep or ["doc_id"]
+    keep = [c for c in keep or ["doc_id"] if c not in ("lang_pred", "lang_score")]
+    text = next(name for name in (f"text {i}" for i in range(len(keep) + 1)) if name not in keep)
 
     @textbatch.returns_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = _Matcher(profiles, size) if profiles else None
         for batch in batches:
             names, scores = [], []
-            for part in textbatch.slices(batch.column("__text"), textbatch.SLICE_BYTES // 2):
+            for part in textbatch.slices(batch.column(text), textbatch.SLICE_BYTES // 2):
                 if matcher is None:
                     names += [UNDETERMINED] * part.rows
                     scores.append(np.zeros(part.rows))
@@ -184,7 +185,7 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
                                              [*keep, "lang_pred", "lang_score"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema)
-    return (docs.select(*keep, F.col("text").alias("__text"))
+    return (docs.select(*keep, F.col("text").alias(text))
             .mapInArrow(run, f"{fields}, lang_pred string, lang_score double"))
 
 

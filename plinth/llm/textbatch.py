@@ -165,7 +165,7 @@ class WordIds:
     many it has.
     """
 
-    def __init__(self, learn: Callable[..., tuple[np.ndarray, np.ndarray, np.ndarray]], most: int = 1_500_000) -> None:
+    def __init__(self, learn: Callable[..., tuple[np.ndarray, np.ndarray, np.ndarray]], most: int = 400_000) -> None:
         self._learn, self._most = learn, most
         self._keys = np.zeros(0, np.uint64)
         self._begin, self._count, self._used = (np.zeros(0, np.int64) for _ in range(3))
