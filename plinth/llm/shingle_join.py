@@ -28,12 +28,15 @@ from pyspark.sql import functions as F
 
 from plinth.llm import textbatch
 from plinth.llm.components import connected_components, join_uneven
+from plinth.llm.list_merging import Compare, link_similar
 from plinth.session import checkpoint_base
 
 #: Sets of a cluster that are held together; larger clusters are compared block by block.
 BLOCK = 1000
 #: Spare parts for each shingle by which linked sets may differ.
 SPARE = 1.0
+#: Sketches, or shingles, that one task compares when only groups are asked for.
+MOST_SKETCHES, MOST_SHINGLES = 20_000, 500_000
 _NO_ID = 2**63 - 1
 
 
@@ -275,13 +278,111 @@ def _compare(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Da
             .groupBy("bin").applyInPandas(run, "node long, root long, links long"))
 
 
+def set_comparer(texts: pa.Array, size: int, percent: int) -> Compare:
+    """The exact comparison of the set of one text with those of others."""
+    runs, text = [], []
+    for part in textbatch.slices(texts):
+        some, of = distinct_shingles(part, size)
+        runs.append(some)
+        text.append(of + part.first)
+    codes = np.unique(np.concatenate(runs), return_inverse=True)[1]
+    sizes = np.bincount(np.concatenate(text), minlength=len(texts))
+    begin = np.cumsum(sizes) - sizes
+    mark = np.zeros(len(codes) + 1, np.int32)
+
+    def similar(one: int, others: np.ndarray) -> np.ndarray:
+        near = 100 * np.minimum(sizes[others], sizes[one]) >= percent * np.maximum(sizes[others], sizes[one])
+        some = others[near]
+        if len(some):
+            own = codes[begin[one]:begin[one] + sizes[one]]
+            mark[own] = 1
+            held = mark[codes[textbatch.spans(begin[some], sizes[some])]]
+            mark[own] = 0
+            shared = np.add.reduceat(held, np.cumsum(sizes[some]) - sizes[some])
+            near[near] = 100 * shared >= percent * (sizes[one] + sizes[some] - shared)
+        return near
+
+    return similar
+
+
+def _sketch_table(docs: DataFrame, size: int) -> DataFrame:
+    """Add ``key``, ``n_shingles`` and ``sketch`` of its set to every document; an empty set has no key.
+
+    A sketch counts the shingles of each of 256 shares of the domain, up to 255.
+    """
+    @textbatch.returns_memory
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in textbatch.slices(batch.column("text")):
+                runs, text = distinct_shingles(part, size)
+                keys, sizes = set_keys(runs, text, part.rows)
+                held = np.bincount(text << 8 | (runs & np.uint64(255)).astype(np.int64), minlength=part.rows << 8)
+                held = np.minimum(held, 255).astype(np.uint8).reshape(-1, 256)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).slice(part.first, part.rows) for c in ("doc_id", "hash")), pa.array(keys, mask=sizes == 0),
+                     pa.array(sizes, pa.int64()), pa.array([row.tobytes() for row in held], pa.binary())],
+                    ["doc_id", "hash", "key", "n_shingles", "sketch"])
+    return docs.mapInArrow(run, "doc_id long, hash long, key long, n_shingles long, sketch binary")
+
+
+def sketch_comparer(sketches: list[bytes], sizes: np.ndarray, percent: int) -> Compare:
+    """Which sets may be similar to one: the sketches bound the shingles that two sets share from above."""
+    held = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, 256).astype(np.int16)
+    # A full count may stand for any number.
+    held[held == 255] = 2**15 - 1
+
+    def similar(one: int, others: np.ndarray) -> np.ndarray:
+        shared = np.minimum(held[others], held[one]).sum(axis=1, dtype=np.int64)
+        return (100 + percent) * shared >= percent * (sizes[others] + sizes[one])
+
+    return similar
+
+
+def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id`` and ``component_id`` of every row of ``docs``, as :func:`similar_documents` has them.
+
+    Without numbers of links, sets that others connect needn't be compared, and sets that share a signature
+    only through a common passage are told apart by small sketches before whole texts meet.
+    """
+    checkpoint_base(docs.sparkSession)
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.xxhash64("text").alias("hash"), "text")
+    sets = _sketch_table(docs, size).checkpoint()
+    total = sets.count()
+    groups = sets.where("key IS NOT NULL").groupBy("key").agg(
+        F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "hash")).alias("first"), F.count("*").alias("n"),
+        F.first("n_shingles").alias("weight"), F.first("sketch").alias("sketch")).checkpoint()
+    heavy = {r.key: r.first_id for r in groups.where(F.col("n") * 1000 > total).select("key", "first_id").collect()}
+    signed = _signature_table(docs.select("doc_id", "text"), size, percent, heavy).select(F.col("signature").alias("group"), "key")
+    # Few signatures are shared, so storing these and signing again takes less room than storing all.
+    shared = (signed.groupBy("group").agg(F.count("*").alias("n"), F.min("key").alias("least"), F.max("key").alias("most"))
+              .where("least <> most").select("group", "n").checkpoint())
+    held = shared.agg(F.sum("n").alias("n")).first().n or 0
+    lists = (join_uneven(signed, shared, "group", held).where("n IS NOT NULL")
+             .select("group", "key", F.lit(1).alias("weight")).distinct().checkpoint())
+    clusters = connected_components(link_similar(
+        lists, groups.select("key", "weight", "sketch").withColumnRenamed("weight", "size"), MOST_SKETCHES,
+        lambda task: sketch_comparer(task["sketch"].tolist(), task["size"].to_numpy(), percent)))
+    members = clusters.join(groups, F.col("node") == F.col("key")).select(
+        F.col("component").alias("group"), "key", "weight", "first.doc_id", "first.hash").checkpoint()
+    texts = docs.join(members.select("key", "doc_id", "hash"), ["doc_id", "hash"]).select("key", "text")
+    named = connected_components(link_similar(
+        members, texts, MOST_SHINGLES, lambda task: set_comparer(pa.array(task["text"], pa.large_string()), size, percent)))
+    linked = named.join(groups.select("key", "first_id"), F.col("node") == F.col("key"))
+    linked = linked.join(linked.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
+    known = groups.select("key", "n", "first_id").join(linked.select("key", "component_id"), "key", "left").select(
+        "key", "n", F.coalesce("component_id", "first_id").alias("component_id"))
+    return join_uneven(sets.select("doc_id", "key"), known, "key", total).select(
+        F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
+        F.nullif(F.coalesce("component_id", "doc_id"), F.lit(_NO_ID)).alias("component_id"))
+
+
 def keep_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The document with the least ``doc_id`` of each group of similar ``docs``, with all its columns.
 
     Of rows that repeat this id one stays. Documents without words, or without an id, have no
     group and all stay, but for repeated ids.
     """
-    found = similar_documents(docs.select("doc_id", "text"), size, percent)
+    found = similar_groups(docs, size, percent)
     others = found.where("doc_id <> component_id").select("doc_id").distinct()
     return (docs.where("doc_id IS NOT NULL").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
             .unionByName(docs.where("doc_id IS NULL")).select(docs.columns))

@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from plinth.llm import minhash_join
+from plinth.llm import list_merging, minhash_join
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, key int, hash string, n_shingles string"
@@ -48,7 +48,7 @@ def made_up_texts():
 def test_matches_all_pairs(spark, monkeypatch, size, percent, signatures, shingles):
     monkeypatch.setattr(minhash_join, "MOST_SIGNATURES", signatures)
     monkeypatch.setattr(minhash_join, "MOST_SHINGLES", shingles)
-    monkeypatch.setattr(minhash_join, "HUBS", 4)
+    monkeypatch.setattr(list_merging, "HUBS", 4)
     rows = [(1000 - i, t) for i, t in enumerate(made_up_texts())]
     docs = spark.createDataFrame([(i, t, 0, "k", "") for i, t in rows], SCHEMA).repartition(4)
     found = sorted(tuple(r) for r in minhash_join.near_duplicates(docs, size, percent).collect())

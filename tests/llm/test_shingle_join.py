@@ -52,7 +52,13 @@ def test_matches_all_pairs(spark, monkeypatch, size, percent, block):
     rows = [(1000 - i, t) for i, t in enumerate(texts)]
     docs = spark.createDataFrame([(i, t, 0, "k") for i, t in rows], SCHEMA).repartition(4)
     found = sorted(tuple(r) for r in shingle_join.similar_documents(docs, size, percent).collect())
-    assert found == brute_force(rows, size, percent)
+    expected = brute_force(rows, size, percent)
+    assert found == expected
+    if block == 7:
+        monkeypatch.setattr(shingle_join, "MOST_SKETCHES", 40)
+        monkeypatch.setattr(shingle_join, "MOST_SHINGLES", 900)
+    groups = sorted(tuple(r) for r in shingle_join.similar_groups(docs, size, percent).collect())
+    assert groups == [(i, c) for i, _, c, _ in expected]
 
 
 def test_odd_rows(spark):
