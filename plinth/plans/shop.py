@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.functions.scalars import increase_price, nan_to_null, truncate_to_long
-from plinth.operators import aggregates, cleaning, cohorts, topk
+from plinth.operators import aggregates, cleaning, cohorts, orders, topk
 from plinth.session import scratch_path
 from plinth.sources.tables import read_table
 from plinth.streaming import revenue
@@ -186,3 +187,18 @@ GROUP BY g.cohort, g.month_number, g.users"""
 def purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users who first bought in a month buy again in each later one, and for how much."""
     return cohorts.monthly_cohorts(transactions(spark, data_dir))
+
+
+SHOP_ORDERS_SQL = """
+WITH p AS (SELECT DISTINCT ON (transaction_id) * FROM transactions WHERE quantity > 0),
+s AS (SELECT *, coalesce(timestamp - lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) > INTERVAL 30 MINUTE, true) AS opens FROM p),
+o AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY user_id ORDER BY timestamp)::BIGINT AS order_number FROM s)
+SELECT user_id, order_number, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS purchases,
+  count(DISTINCT product_id) AS products, sum(quantity)::BIGINT AS units,
+  coalesce(sum(quantity * price) FILTER (WHERE NOT isnan(price)), 0.0) AS revenue
+FROM o GROUP BY user_id, order_number"""
+
+
+def shop_orders(spark: SparkSession, data_dir: str, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Each user's orders: purchases that follow one another by ``gap`` or less."""
+    return orders.group_orders(transactions(spark, data_dir), gap)
