@@ -26,24 +26,35 @@ def pivot_grid(df: DataFrame, row_key: str, col_key: str,
 
     ``cells`` maps a suffix ("" for a single cell) to an aggregate expression; the column for
     value ``v`` and suffix ``s`` is ``column_label(v) + s``. Values in ``always`` get columns
-    even when absent. NULL row keys are dropped; rows whose col_key is NULL still make their
+    even when absent. Of values with equal labels (``Private room``, ``private room``) the first
+    keeps the label, the next ones get ``_2``, ``_3`` and so on. NULL row keys are dropped; rows whose col_key is NULL still make their
     row key appear. Finding the other column values runs one small distinct-values job.
     """
     src = df.filter(F.col(row_key).isNotNull())
     found = [r[0] for r in src.filter(F.col(col_key).isNotNull())
              .select(col_key).distinct().collect()]
     values = list(dict.fromkeys([*always, *sorted(found)]))
-    aggs = [expr.alias(f"__cell{i}") for i, expr in enumerate(cells.values())]
-    grouped = src.groupBy(row_key).pivot(col_key, values).agg(*aggs)
+    # Spark ignores case in column names, so columns are pivoted by number and named at the end.
+    names, used = {}, set()
+    for value in values:
+        label, n = column_label(value), 1
+        while label in used:
+            n += 1
+            label = f"{column_label(value)}_{n}"
+        used.add(label)
+        names[value] = label
+    number = F.lit(None).cast("int")
+    if values:
+        number = F.create_map(*(F.lit(x) for pair in zip(values, range(len(values))) for x in pair))[F.col(col_key)]
+    aggs = [expr.alias(f"cell{i}") for i, expr in enumerate(cells.values())]
+    grouped = src.withColumn("__column", number).groupBy(row_key).pivot("__column", list(range(len(values)))).agg(*aggs)
     out = [F.col(row_key)]
-    for v_idx, value in enumerate(values):
+    for at, value in enumerate(values):
         for i, suffix in enumerate(cells):
-            name = column_label(value) + suffix
-            src_name = f"{value}_{'__cell' + str(i)}" if len(cells) > 1 else value
-            col = F.col(f"`{src_name}`")
+            col = F.col(f"`{at}_cell{i}`" if len(cells) > 1 else f"`{at}`")
             if fill and suffix in fill and fill[suffix] is not None:
                 col = F.coalesce(col, F.lit(fill[suffix]))
-            out.append(col.alias(name))
+            out.append(col.alias(names[value] + suffix))
     return grouped.select(*out)
 
 
