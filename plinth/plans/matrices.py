@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.operators import matrix as X
+from plinth.operators import principal
 from plinth.session import scratch_path
 from plinth.sources import matrix_files
 from plinth.sources.tables import read_table
@@ -183,3 +184,17 @@ def matrix_text_export(spark: SparkSession, data_dir: str, fmt: str = "csv",
     path = output_path or scratch_path(spark, "matrix_text")
     matrix_files.export_text(matrix_rows(spark, data_dir), path, fmt)
     return matrix_files.import_text(spark, path, fmt)
+
+
+def matrix_principal_components(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """How much of each matrix's variation its principal components hold, and their directions.
+
+    Every complete row's coordinates on them are written to ``coordinates`` under ``output_path``,
+    next to the ``components`` themselves.
+    """
+    out = output_path or scratch_path(spark, "principal_components")
+    rows = matrix_rows(spark, data_dir)
+    principal.principal_components(rows).write.mode("overwrite").parquet(f"{out}/components")
+    components = spark.read.parquet(f"{out}/components")
+    principal.coordinates(rows, components).write.mode("overwrite").parquet(f"{out}/coordinates")
+    return components.drop("means")
