@@ -27,8 +27,10 @@ from plinth.llm import ranges
 from plinth.llm.components import join_uneven
 from plinth.sources.files import qualified
 
-RANGE_BYTES = 2**25
-FILE_BYTES = 2**28
+#: Payload that one task writes. It fills several files.
+RANGE_BYTES = 2**28
+#: Compressed size from which a file ends.
+FILE_BYTES = 2**25
 MANIFEST = "manifest.parquet"
 _DATE = "1970-01-01T00:00:00Z"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -136,7 +138,7 @@ def write_archives(pages: DataFrame, folder: str, range_bytes: int = RANGE_BYTES
         yield pa.RecordBatch.from_pylist(done, pa.schema([("file", pa.string()), ("records", pa.int64()), ("bytes", pa.int64())]))
 
     # The rows that say what a page revisits come before the page's own.
-    placed = both.repartition("range").sortWithinPartitions("range", "page_id", F.col("payload").isNotNull(), "url", F.sha1("payload"))
+    placed = both.repartitionById(len(splits) + 1, F.col("range")).sortWithinPartitions("range", "page_id", F.col("payload").isNotNull(), "url", F.sha1("payload"))
     manifest = f"{folder}/{MANIFEST}"
     placed.mapInArrow(write, "file string, records long, bytes long").write.parquet(manifest)
     return spark.read.parquet(manifest)
@@ -190,5 +192,6 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     files = spark.read.parquet(f"{folder}/{MANIFEST}").select("file")
-    return files.repartition("file").mapInArrow(
+    # A given number keeps adaptive execution from merging the few names into one task.
+    return files.repartitionByRange(max(1, files.count()), "file").mapInArrow(
         read, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary")

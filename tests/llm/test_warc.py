@@ -20,7 +20,9 @@ def test_round_trip_and_equal_files(spark, tmp_path):
         files.append({f: hashlib.sha1((tmp_path / f"archive{n}" / f).read_bytes()).hexdigest()
                       for f in os.listdir(folder) if f.endswith(".gz")})
     assert files[0] == files[1]
-    rows = warc.read_archives(spark, folder).collect()
+    found = warc.read_archives(spark, folder)
+    assert found.rdd.getNumPartitions() == len(files[0])
+    rows = found.collect()
     assert len(rows) == len(pages)
     last = {}
     for page_id, _, html in pages:
