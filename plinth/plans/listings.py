@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plinth.functions.bands import availability_status
-from plinth.operators import aggregates, cleaning, quality, reshape, stats, topk, windows
+from plinth.operators import aggregates, cleaning, nearest, quality, reshape, stats, topk, windows
 from plinth.operators.joins import ordered_pairs
 from plinth.session import scratch_path
 from plinth.sources import csv as csv_io
@@ -606,3 +606,8 @@ def borough_price_availability_grid(spark: SparkSession, data_dir: str) -> DataF
     return pairs.select(F.col(f"x.{BOROUGH}").alias("price_group"),
                         F.col(f"y.{BOROUGH}").alias("availability_group"),
                         (F.col("x.p") * F.col("y.a")).alias("intensity"))
+
+
+def listing_comparable_prices(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Price guide for hosts: the median price of the ``n`` nearest listings of the same room type."""
+    return nearest.comparable_prices(read_table(spark, data_dir, "listing_rows"), n)
