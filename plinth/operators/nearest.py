@@ -11,7 +11,7 @@ from plinth.session import scratch_path
 
 EARTH_RADIUS_M = 6_371_000
 # Width of the first search's cells in metres, and how much wider each next search's are.
-FIRST_CELL_M, WIDER = 100, 4
+FIRST_CELL_M, WIDER = 200, 2
 
 
 def on_globe(latitude: str, longitude: str) -> Column:
