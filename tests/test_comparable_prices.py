@@ -49,3 +49,13 @@ def test_crowded_remote_and_polar_places(spark):
     table = spark.createDataFrame([*rows, *rows[:5]], "id long, room_type string, latitude double, longitude double, price long")
     _check(table.filter("NOT isnan(latitude) OR latitude IS NULL"), nearest.comparable_prices(table, 3), 3)
     assert nearest.comparable_prices(table.limit(0), 3).count() == 0
+
+
+def test_dense_town_that_tasks_share(spark, monkeypatch):
+    """Made-up listings, all within a few hundred metres, and two far away that meet the whole town."""
+    monkeypatch.setattr(nearest, "MOST_ITEMS", 700)
+    rng = np.random.default_rng(5)
+    town = zip(*(rng.normal(at, 0.001, 3000).round(5).tolist() for at in (40.6, -74.0)))
+    rows = [(i, "ab"[i % 2], lat, lon, i % 90) for i, (lat, lon) in enumerate(town)] + [(5000, "a", 42.0, -71.0, 8), (5001, "b", -42.0, 100.0, 7)]
+    table = spark.createDataFrame(rows, "id long, room_type string, latitude double, longitude double, price long")
+    _check(table, nearest.comparable_prices(table, 10), 10)
