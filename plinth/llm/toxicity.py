@@ -2,25 +2,29 @@
 
 Every word is a row of a hashed embedding table. Filters of several widths slide over the words,
 each keeps its largest value, and a logistic layer weighs these. The table starts with how much more
-often toxic than clean texts hold a word, and everything is trained in NumPy on labelled texts.
+often toxic than clean texts hold a word, counted over all labelled texts. These are dealt into shares;
+a task trains the network on each in NumPy, from the same start, and the weights' means are the result.
 The score is shifted for each language, which is told by common words of the text itself, so that 0.5
 is the best threshold in every one.
 """
 
 from __future__ import annotations
 
+import copy
+import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.llm import textbatch
+from plinth.session import scratch_path
 
-#: Labelled texts the network learns from at most, chosen by a hash of their ids, and as many
-#: toxic ones among them as there are up to half.
-SAMPLE = 8000
+#: Labelled texts that one task learns from, about, and blocks in which the tasks' weights are averaged.
+SHARE, BLOCKS = 8000, 64
 SLOTS = 2**18
 WIDTH = 6
 FILTER_SIZES = (1, 2, 3)
@@ -46,6 +50,7 @@ class Network:
     def __init__(self, seed: int = 11) -> None:
         rng = np.random.default_rng(seed)
         self.table = np.zeros((SLOTS, WIDTH), np.float32)
+        self.known = np.zeros(SLOTS, bool)
         self.filters = [rng.normal(0, 0.2, (size, WIDTH, FILTERS)).astype(np.float32) for size in FILTER_SIZES]
         self.biases = [np.zeros(FILTERS, np.float32) for _ in FILTER_SIZES]
         self.out = np.append(rng.normal(0, 0.1, len(FILTER_SIZES) * FILTERS), 0).astype(np.float32)
@@ -69,26 +74,31 @@ class Network:
             best[full, k * FILTERS:(k + 1) * FILTERS] = np.maximum.reduceat(value, bounds[full], axis=0)
         return best @ self.out[:-1] + self.out[-1]
 
-    def train(self, texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, rounds: int = 6,
-              batch: int = 32, seed: int = 12) -> None:
-        """Fit everything by Adagrad; words of fewer than three texts stay out of the table."""
-        distinct = [np.unique(t) for t in texts]
-        seen = np.bincount(np.concatenate(distinct), minlength=SLOTS)
-        bad = np.bincount(np.concatenate(distinct), np.repeat(toxic, [len(d) for d in distinct]), SLOTS)
-        share = toxic.mean()
+    def start(self, seen: np.ndarray, bad: np.ndarray, share: float, seed: int = 12) -> None:
+        """Fill the table from the number of all and of toxic texts with each slot; ``share`` of all are toxic.
+
+        Words of fewer than three texts stay out of the table.
+        """
         excess = (bad - share * seen) / np.sqrt(share * (1 - share) * seen + 1)
-        known = seen >= 3
+        self.known = known = seen >= 3
         self.table[:, 0] = np.where(known, np.sign(excess) * np.log1p(np.abs(excess)), 0)
         self.table[:, 1:] = np.random.default_rng(seed).normal(0, 0.05, (SLOTS, WIDTH - 1)) * known[:, None]
         self.filters[0][0, 0, 0], self.biases[0][0], self.out[0] = 1.0, -1.0, 1.0
-        weights = [self.table, *self.filters, *self.biases, self.out]
+
+    def weights(self) -> list[np.ndarray]:
+        return [self.table, *self.filters, *self.biases, self.out]
+
+    def train(self, texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, rounds: int = 6,
+              batch: int = 32, seed: int = 12) -> None:
+        """Fit everything by Adagrad."""
+        weights = self.weights()
         past = [np.full_like(w, 1e-2) for w in weights]
         rng = np.random.default_rng(seed)
         for _ in range(rounds):
             order = rng.permutation(len(texts))
             for at in range(0, len(order), batch):
                 self._step([texts[i] for i in order[at:at + batch]], toxic[order[at:at + batch]],
-                           weight[order[at:at + batch]], known, weights, past)
+                           weight[order[at:at + batch]], self.known, weights, past)
 
     def _step(self, texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, known: np.ndarray,
               weights: list[np.ndarray], past: list[np.ndarray], rate: float = 0.05) -> None:
@@ -129,26 +139,23 @@ class Network:
             w -= rate * step / np.sqrt(p)
 
 
-def _best_threshold(logits: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> float:
-    """The logit from which calling texts toxic gives the best F1 measure."""
-    order = np.argsort(-logits)
-    hits, called = np.cumsum((toxic * weight)[order]), np.cumsum(weight[order])
-    best = int(np.argmax(2 * hits / (called + (toxic * weight).sum())))
-    after = logits[order[min(best + 1, len(order) - 1)]]
-    return float(logits[order[best]] + after) / 2
+def _best_threshold(found: pd.DataFrame) -> float:
+    """The logit from which calling texts toxic gives the best F1 measure.
 
+    ``found`` has the numbers ``n`` of texts and ``bad`` of toxic ones with each ``logit``.
+    """
+    found = found.groupby("logit")[["n", "bad"]].sum().sort_index(ascending=False)
+    logits, hits, called = found.index.to_numpy(), found["bad"].cumsum().to_numpy(), found["n"].cumsum().to_numpy()
+    best = int(np.argmax(2 * hits / (called + hits[-1])))
+    return float(logits[best] + logits[min(best + 1, len(logits) - 1)]) / 2
 
-def train_network(docs: DataFrame, labels: DataFrame) -> Network | None:
-    """Learn from ``docs`` (doc_id, text) whose row in ``labels`` (doc_id, toxic) is not null.
 
-    Up to ``SAMPLE`` labelled texts reach the driver, as word slots. A fifth of them sets the
-    thresholds. Without texts of both kinds there is nothing to learn, and the result is None.
-    """
-    labels = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
-    counts = {r.toxic: r.n for r in labels.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    parts = [labels.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE // 2)
-             for kind in (0, 1)]
+def _words(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(slots, np.int32).astype(np.int64) for slots in rows.column("slots").to_pylist()]
+
 
+def _coded_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``toxic``, word ``slots`` and ``lang`` of all labelled texts with words."""
     @textbatch.returns_memory
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,29 +166,100 @@ def train_network(docs: DataFrame, labels: DataFrame) -> Network | None:
                      pa.array([slots[a:b].astype(np.int32).tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
                      pa.array(lang)], ["doc_id", "toxic", "slots", "lang"])
 
-    chosen = F.broadcast(parts[0].unionByName(parts[1]))
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id").select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("int"))
-            .mapInArrow(code, "doc_id long, toxic int, slots binary, lang long").collect())
-    rows = sorted((r for r in rows if len(r.slots)), key=lambda r: (r.doc_id, r.toxic, r.slots))
-    toxic = np.array([r.toxic for r in rows], np.float32)
-    if len(set(toxic.tolist())) < 2:
-        return None
-    texts = [np.frombuffer(r.slots, np.int32).astype(np.int64) for r in rows]
-    weight = np.array([counts[int(t)] for t in toxic]) / np.where(toxic == 1, toxic.sum(), (1 - toxic).sum())
-    fold = np.random.default_rng(13).integers(0, 5, len(rows)) == 0
+    labels = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    return (docs.select("doc_id", "text").join(labels, "doc_id").select(F.col("doc_id").cast("long"), "text", "toxic")
+            .mapInArrow(code, "doc_id long, toxic int, slots binary, lang long").where("length(slots) > 0"))
+
+
+def _start(rows: DataFrame, share: float) -> Network:
+    """The network before training, with what all ``rows`` tell about each word."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, bad = np.zeros((2, SLOTS), np.int64)
+        for batch in batches:
+            for slots, toxic in zip(_words(batch), batch.column("toxic").to_pylist()):
+                slots = np.unique(slots)
+                seen[slots] += 1
+                bad[slots] += toxic
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(seen[held]), pa.array(bad[held])], ["slot", "seen", "bad"])
+
+    counts = (rows.select("toxic", "slots").mapInArrow(count, "slot long, seen long, bad long")
+              .groupBy("slot").agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad")).toPandas())
+    seen, bad = np.zeros((2, SLOTS))
+    seen[counts["slot"]], bad[counts["slot"]] = counts["seen"], counts["bad"]
     network = Network()
-    even = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
-    learn = np.flatnonzero(~fold) if len(set(toxic[~fold].tolist())) == 2 else np.arange(len(rows))
-    network.train([texts[i] for i in learn], toxic[learn], even[learn])
-    held = np.flatnonzero(fold) if toxic[fold].sum() >= 20 else np.arange(len(rows))
-    logits = network.logits(np.concatenate([texts[i] for i in held]),
-                            np.concatenate([[0], np.cumsum([len(texts[i]) for i in held])]))
-    langs = np.array([rows[i].lang for i in held])
-    network.thresholds[:] = _best_threshold(logits, toxic[held], weight[held])
-    for lang in np.unique(langs):
-        own = langs == lang
-        if toxic[held][own].sum() >= 20:
-            network.thresholds[lang] = _best_threshold(logits[own], toxic[held][own], weight[held][own])
+    network.start(seen, bad, share)
+    return network
+
+
+def _train(rows: DataFrame, network: Network, total: int, share: float) -> None:
+    """Train on each share of ``rows`` and give ``network`` the mean weights."""
+    shared = rows.sparkSession.sparkContext.broadcast(network)
+
+    def learn(part: pa.Table) -> pa.Table:
+        own = copy.deepcopy(shared.value)
+        part = part.sort_by([("doc_id", "ascending"), ("toxic", "ascending"), ("slots", "ascending")])
+        toxic = part.column("toxic").to_numpy().astype(np.float32)
+        own.train(_words(part), toxic, np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share)))
+        blocks = np.array_split(np.concatenate([w.ravel() for w in own.weights()]), BLOCKS)
+        return pa.table({"block": np.arange(BLOCKS), "part": np.full(BLOCKS, part.column("part")[0].as_py()), "weights": [b.tobytes() for b in blocks]})
+
+    def mean(block: pa.Table) -> pa.Table:
+        # In a fixed order, as sums of floating-point numbers depend on it.
+        weights = [np.frombuffer(w, np.float32) for w in block.sort_by("part").column("weights").to_pylist()]
+        return pa.table({"block": block.column("block")[:1], "weights": [np.mean(weights, axis=0, dtype=np.float64).astype(np.float32).tobytes()]})
+
+    parts = math.ceil(total / SHARE)
+    # Shares are small but slow to learn from, so each needs a task of its own.
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).repartition(parts, "part")
+    blocks = (dealt.groupBy("part").applyInArrow(learn, "block long, part long, weights binary")
+              .groupBy("block").applyInArrow(mean, "block long, weights binary").collect())
+    flat = np.concatenate([np.frombuffer(b.weights, np.float32) for b in sorted(blocks, key=lambda b: b.block)])
+    weights = network.weights()
+    for old, new in zip(weights, np.split(flat, np.cumsum([w.size for w in weights])[:-1])):
+        old[:] = new.reshape(old.shape)
+
+
+def _set_thresholds(rows: DataFrame, network: Network) -> None:
+    """Find the best threshold of each language, from the logits of all ``rows`` to a 256th."""
+    shared = rows.sparkSession.sparkContext.broadcast(network)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = _words(batch)
+            if texts:
+                logits = shared.value.logits(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+                yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("toxic"), pa.array(np.round(np.clip(logits, -99, 99) * 256) / 256, pa.float64())],
+                                                 ["lang", "toxic", "logit"])
+
+    found = (rows.select("lang", "toxic", "slots").mapInArrow(judge, "lang long, toxic int, logit double")
+             .groupBy("lang", "logit").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).toPandas())
+    network.thresholds[:] = _best_threshold(found)
+    for lang, own in found.groupby("lang"):
+        if own["bad"].sum() >= 20:
+            network.thresholds[lang] = _best_threshold(own)
+
+
+def train_network(docs: DataFrame, labels: DataFrame) -> Network | None:
+    """Learn from all ``docs`` (doc_id, text) whose row in ``labels`` (doc_id, toxic) is not null.
+
+    A fifth of them sets the thresholds. Without texts of both kinds there is nothing to learn, and the
+    result is None.
+    """
+    path = scratch_path(docs.sparkSession, "toxicity")
+    _coded_texts(docs, labels).withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(5)) == 0).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    counts = {(r.fold, r.toxic): r.n for r in rows.groupBy("fold", "toxic").agg(F.count("*").alias("n")).collect()}
+    clean, toxic = (counts.get((False, kind), 0) for kind in (0, 1))
+    learn = rows.where("NOT fold")
+    if not (clean and toxic):
+        learn, (clean, toxic) = rows, (sum(counts.get((fold, kind), 0) for fold in (False, True)) for kind in (0, 1))
+    if not (clean and toxic):
+        return None
+    share = toxic / (clean + toxic)
+    network = _start(learn, share)
+    _train(learn, network, clean + toxic, share)
+    _set_thresholds(rows.where("fold") if counts.get((True, 1), 0) >= 20 else rows, network)
     return network
 
 

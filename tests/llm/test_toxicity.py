@@ -33,3 +33,15 @@ def test_odd_rows(spark):
         assert all(r.score == 0 for r in found if r.doc_id in (1, 2))
     assert toxicity.train_network(docs, labels.limit(0)) is None
     assert toxicity.score(docs.limit(0), None).count() == 0
+
+
+def test_learns_from_every_labelled_text(spark):
+    """Made-up insults of six texts each: a part of the texts would hold most of them too rarely."""
+    rng = np.random.default_rng(6)
+    words = [" ".join(f"w{k}" for k in rng.integers(0, 300, 6)) for _ in range(18_000)]
+    rows = [(i, f"{text} insult{i % 1500}" if i < 9000 else text, int(i < 9000)) for i, text in enumerate(words)]
+    new = [(20_000 + i, f"w{i % 300} w7 insult{i}") for i in range(1500)] + [(30_000 + i, f"w{i % 300} w7 w{i % 299}") for i in range(1500)]
+    docs = spark.createDataFrame([(i, text) for i, text, _ in rows] + new, "doc_id long, text string")
+    network = toxicity.train_network(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    found = {r.doc_id: r.score >= 0.5 for r in toxicity.score(docs, network).collect()}
+    assert np.mean([found[i] == (i < 30_000) for i, _ in new]) > 0.9
