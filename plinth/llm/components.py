@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plinth.session import checkpoint_base
 
+#: Bits that mark the keys of a table; with many more keys than this, few rows are told apart.
+MARKS = 2**24
+
 
 def join_uneven(rows: DataFrame, table: DataFrame, key: str, total: int) -> DataFrame:
     """Left join to a table with one row a ``key`` whose column ``n`` counts the key's ``rows``.
@@ -20,6 +23,21 @@ def join_uneven(rows: DataFrame, table: DataFrame, key: str, total: int) -> Data
     return few.unionByName(many)
 
 
+def likely_in(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose ``keys``, all numbers, may be in ``table``, found without a shuffle of them.
+
+    Few others are among them. With ``left_anti`` it gives the remaining rows, whose keys surely aren't
+    there. A shuffle of long rows that only concerns some keys can thus leave out most rows. Keys are marked
+    in a map of ``MARKS`` bits, so what is broadcast stays small however many there are.
+    """
+    def place(of: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(*(of[k].cast("long") for k in keys)), F.lit(MARKS))
+
+    marks = F.broadcast(table.select(place(table).alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("bits")))
+    return rows.join(marks, (F.shiftright(place(rows), 6) == marks["word"]) & (F.getbit(marks["bits"], (place(rows) % 64).cast("int")) == 1), how)
+
+
 def _toward_least(edges: DataFrame) -> DataFrame:
     """For every node, link it and all its neighbours to the least of them."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

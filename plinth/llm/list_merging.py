@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.llm.components import connected_components, join_uneven
+from plinth.llm.components import connected_components, join_uneven, likely_in
 
 #: Members of a list in parts that all parts get, about.
 HUBS = 32
@@ -87,14 +87,14 @@ def link_similar(members: DataFrame, load: DataFrame, most: int, comparer: Calla
         merge_lists(task["group"].to_numpy(), items, task["asks"].to_numpy(), forest, comparer(task.iloc[first]))
         return pd.DataFrame({"a": keys, "b": keys[forest.root]}).query("a != b")
 
-    def compare(spread: DataFrame) -> DataFrame:
+    def compare(spread: DataFrame, load: DataFrame) -> DataFrame:
         return (spread.join(load, "key").groupBy("bin").applyInPandas(run, "a long, b long").distinct().checkpoint())
 
     hub = F.pmod(F.xxhash64("key", F.lit(1)), F.ceil(F.col("n") / HUBS)) == 0
     spread = rows.withColumn("part", F.explode(F.when(hub, everywhere).otherwise(F.array(part)))).select(
         "group", "key", F.col("key").alias("known"), F.lit(True).alias("asks"),
         F.when(F.col("parts") == 1, F.pmod(F.xxhash64("group"), F.lit(bins))).otherwise(F.xxhash64("group", "part")).alias("bin"))
-    links = compare(spread)
+    links = compare(spread, load)
     if fits:
         return links
     # What isn't in the largest component of a group in parts meets all parts.
@@ -105,10 +105,13 @@ def link_similar(members: DataFrame, load: DataFrame, most: int, comparer: Calla
         F.max_by("known", F.struct("count", "known")).alias("main"), F.sum("count").alias("n"), F.max("count").alias("held"))
     apart = F.col("known") != F.col("main")
     shares = F.greatest(F.lit(1), F.ceil((F.col("n") - F.col("held")) * F.col("parts") / F.col("n"))).cast("int")
-    large = join_uneven(large.drop("n"), main, "group", total.n).withColumn("apart", apart).withColumn("shares", shares)
+    # A group that its largest component holds whole is done.
+    large = join_uneven(large.drop("n"), main, "group", total.n).where("n > held").withColumn("apart", apart).withColumn("shares", shares).checkpoint()
+    if large.isEmpty():
+        return links
     share = F.pmod(F.xxhash64("key", F.lit(2)), F.col("shares")).cast("int")
     asking = large.where("apart").select("group", "key", "known", F.lit(True).alias("asks"), share.alias("share"), F.explode(everywhere).alias("part"))
     asked = large.select("group", "key", "known", F.lit(False).alias("asks"), part.alias("part"),
                          F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     both = asking.unionByName(asked).select("group", "key", "known", "asks", F.xxhash64("group", "part", "share").alias("bin"))
-    return links.unionByName(compare(both))
+    return links.unionByName(compare(both, likely_in(load, large, ["key"])))

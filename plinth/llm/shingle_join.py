@@ -23,11 +23,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plinth.llm import textbatch
-from plinth.llm.components import connected_components, join_uneven
+from plinth.llm.components import connected_components, join_uneven, likely_in
 from plinth.llm.list_merging import Compare, link_similar
 from plinth.session import checkpoint_base
 
@@ -123,6 +123,17 @@ def _set_table(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, key long, n_shingles long")
 
 
+def keyed_texts(docs: DataFrame, size: int) -> DataFrame:
+    """``text`` of every document with the ``key`` of its set."""
+    @textbatch.returns_memory
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in textbatch.slices(batch.column("text")):
+                keys, sizes = set_keys(*distinct_shingles(part, size), part.rows)
+                yield pa.RecordBatch.from_arrays([pa.array(keys, mask=sizes == 0), batch.column("text").slice(part.first, part.rows)], ["key", "text"])
+    return docs.select("text").mapInArrow(run, "key long, text string")
+
+
 def _signature_table(docs: DataFrame, size: int, percent: int, heavy: dict[int, int]) -> DataFrame:
     """``signature``, ``key`` and ``band`` of all signatures; very common sets give theirs once."""
     @textbatch.returns_memory
@@ -352,19 +363,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "hash")).alias("first"), F.count("*").alias("n"),
         F.first("n_shingles").alias("weight"), F.first("sketch").alias("sketch")).checkpoint()
     heavy = {r.key: r.first_id for r in groups.where(F.col("n") * 1000 > total).select("key", "first_id").collect()}
-    signed = _signature_table(docs.select("doc_id", "text"), size, percent, heavy).select(F.col("signature").alias("group"), "key")
-    # Few signatures are shared, so storing these and signing again takes less room than storing all.
-    shared = (signed.groupBy("group").agg(F.count("*").alias("n"), F.min("key").alias("least"), F.max("key").alias("most"))
-              .where("least <> most").select("group", "n").checkpoint())
-    held = shared.agg(F.sum("n").alias("n")).first().n or 0
-    lists = (join_uneven(signed, shared, "group", held).where("n IS NOT NULL")
-             .select("group", "key", F.lit(1).alias("weight")).distinct().checkpoint())
+    signed = _signature_table(docs.select("doc_id", "text"), size, percent, heavy).select("signature", "key")
+    # Signatures take several times the room of the texts' sets, so they are shuffled once only. Near copies share
+    # hundreds of them; lists that begin with the same set are one, so that such copies meet once.
+    least = F.min("key").over(Window.partitionBy("signature").orderBy("key"))
+    lists = (signed.withColumn("group", least).where(F.col("key") != F.col("group"))
+             .select("group", F.explode(F.array("group", "key")).alias("key"), F.lit(1).alias("weight")).distinct().checkpoint())
     clusters = connected_components(link_similar(
         lists, groups.select("key", "weight", "sketch").withColumnRenamed("weight", "size"), MOST_SKETCHES,
         lambda task: sketch_comparer(task["sketch"].tolist(), task["size"].to_numpy(), percent)))
     members = clusters.join(groups, F.col("node") == F.col("key")).select(
         F.col("component").alias("group"), "key", "weight", "first.doc_id", "first.hash").checkpoint()
-    texts = docs.join(members.select("key", "doc_id", "hash"), ["doc_id", "hash"]).select("key", "text")
+    texts = keyed_texts(likely_in(docs, members, ["doc_id", "hash"]), size)
     named = connected_components(link_similar(
         members, texts, MOST_SHINGLES, lambda task: set_comparer(pa.array(task["text"], pa.large_string()), size, percent)))
     linked = named.join(groups.select("key", "first_id"), F.col("node") == F.col("key"))
@@ -382,7 +392,11 @@ def keep_first(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     Of rows that repeat this id one stays. Documents without words, or without an id, have no
     group and all stay, but for repeated ids.
     """
-    found = similar_groups(docs, size, percent)
-    others = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return (docs.where("doc_id IS NOT NULL").join(others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id IS NULL")).select(docs.columns))
+    found = similar_groups(docs, size, percent).where("doc_id IS NOT NULL")
+    unsure = found.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(F.col("doc_id") != F.col("component_id")).alias("drop")).where(
+        "n > 1 OR drop").checkpoint()
+    named = docs.where("doc_id IS NOT NULL")
+    # Most documents have an id of their own and no earlier copy; these stay where they are.
+    return (likely_in(named, unsure, ["doc_id"]).join(unsure.where("drop").select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+            .select(docs.columns).unionByName(likely_in(named, unsure, ["doc_id"], "left_anti"))
+            .unionByName(docs.where("doc_id IS NULL")))
