@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.llm import textbatch
-from plinth.llm.components import connected_components, join_uneven
+from plinth.llm.components import connected_components, join_uneven, likely_in
 from plinth.llm.list_merging import Compare, link_similar
-from plinth.llm.shingle_join import distinct_shingles, set_comparer, set_keys
+from plinth.llm.shingle_join import distinct_shingles, keyed_texts, set_comparer, set_keys
 from plinth.session import checkpoint_base
 
 COORDINATES = 64
@@ -112,7 +112,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     clusters = connected_components(link_similar(posted, groups.select("key", "signature"), MOST_SIGNATURES, by_signature))
     members = clusters.join(groups, F.col("node") == F.col("key")).select(
         F.col("component").alias("group"), "key", "weight", "first.doc_id", "first.hash").checkpoint()
-    texts = docs.join(members.select("key", "doc_id", "hash"), ["doc_id", "hash"]).select("key", "text")
+    texts = keyed_texts(likely_in(docs, members, ["doc_id", "hash"]), size)
     named = connected_components(link_similar(members, texts, MOST_SHINGLES, by_set))
 
     linked = named.join(groups.select("key", "first_id"), F.col("node") == F.col("key"))
