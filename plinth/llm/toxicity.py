@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.llm import textbatch
+from plinth.llm.components import likely_in
 from plinth.session import scratch_path
 
 #: Labelled texts that one task learns from, about, and blocks in which the tasks' weights are averaged.
@@ -167,7 +168,9 @@ def _coded_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
                      pa.array(lang)], ["doc_id", "toxic", "slots", "lang"])
 
     labels = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    return (docs.select("doc_id", "text").join(labels, "doc_id").select(F.col("doc_id").cast("long"), "text", "toxic")
+    # Only texts that may have a label are shuffled, and always so: what a run moves then depends on its input alone.
+    return (likely_in(docs.select("doc_id", "text"), labels, ["doc_id"]).join(labels.hint("merge"), "doc_id")
+            .select(F.col("doc_id").cast("long"), "text", "toxic")
             .mapInArrow(code, "doc_id long, toxic int, slots binary, lang long").where("length(slots) > 0"))
 
 
